@@ -98,3 +98,14 @@ def store_and_reload(
     if last_year is not None:
         out = out.where(F.col("year") <= last_year)
     return out
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` materialised in the shared checkpoint folder, its lineage cut.
+
+    Used before iterative work (model fitting, several actions over one
+    table) so each pass reads the materialised rows instead of recomputing
+    them, and a lost executor costs a re-read rather than a recomputation.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
