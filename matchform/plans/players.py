@@ -182,6 +182,17 @@ def team_totals(raw: DataFrame, aliases: DataFrame, profile: Profile = TOTALS) -
     return roll_up(player_rows(raw, aliases), profile)
 
 
+def team_totals_from_flat(flat: DataFrame, aliases: DataFrame, profile: Profile = TOTALS,
+                          as_map: bool = False) -> DataFrame:
+    """Team roll-up from already distinct flattened rows (the landed player table)."""
+    rows = flat.where(F.col("side").isNotNull())
+    rows = AliasLookup.of(aliases).canonical(rows, "team")
+    rows = rows.select(*TEAM_KEYS, *[C.nan_to_null(F.col("metrics")[m.leaf]).alias(m.leaf)
+                                     for m in METRICS])
+    totals = roll_up(rows, profile)
+    return as_metric_map(totals, list(profile), "totals", TEAM_KEYS) if as_map else totals
+
+
 def as_metric_map(df: DataFrame, names: Sequence[str], map_name: str, keys: Sequence[str]) -> DataFrame:
     return df.select(*keys, C.to_map({n: F.col(n) for n in names}).alias(map_name))
 

@@ -56,8 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def stream_checkpoint(spark: SparkSession, data_dir: str, job: str) -> str:
-    return f"{checkpoint_root(spark)}/streams/{namespace(data_dir)}/{job}"
+def stream_checkpoint(spark: SparkSession, target: str) -> str:
+    """The checkpoint of the stream that maintains ``target``.
+
+    Named by a digest of the target's full path, so a checkpoint always
+    belongs to one stored table and a stream writing elsewhere starts fresh.
+    """
+    digest = hashlib.sha1(target.rstrip("/").encode()).hexdigest()[:12]
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(target.rstrip("/")))
+    return f"{checkpoint_root(spark)}/streams/{name}-{digest}"
 
 
 def write_table(
