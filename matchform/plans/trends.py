@@ -16,7 +16,10 @@ from matchform.plans.fixtures import current_fixture, played, with_region
 from matchform.plans.players import AliasLookup
 from matchform.sources.readers import Feeds
 
-H, A = F.col("hscore"), F.col("ascore")
+
+
+def _scores():
+    return F.col("hscore"), F.col("ascore")
 
 
 def _played(feed: DataFrame) -> DataFrame:
@@ -25,6 +28,7 @@ def _played(feed: DataFrame) -> DataFrame:
 
 def close_match_share(feed: DataFrame, close_margin: int = 6) -> DataFrame:
     """Share of matches decided by at most one goal (6 points), mean margin and draws."""
+    H, A = _scores()
     margin = F.abs(H - A)
     agg = _played(feed).groupBy("comp_id", "year").agg(
         F.count(F.lit(1)).alias("matches"),
@@ -39,6 +43,7 @@ def close_match_share(feed: DataFrame, close_margin: int = 6) -> DataFrame:
 
 def kickoff_time_profile(feed: DataFrame) -> DataFrame:
     """Scoring and home wins by wall-clock kick-off hour (null hour for bad kick-off text)."""
+    H, A = _scores()
     return _played(feed).groupBy(C.kickoff_hour("localtime").alias("hour")).agg(
         F.count(F.lit(1)).alias("matches"),
         C.count_where(H > A).alias("home_wins"),
@@ -47,6 +52,7 @@ def kickoff_time_profile(feed: DataFrame) -> DataFrame:
 
 
 def home_advantage_by_region(feed: DataFrame, venues: DataFrame) -> DataFrame:
+    H, A = _scores()
     agg = with_region(_played(feed), venues).groupBy("region", "year").agg(
         F.count(F.lit(1)).alias("matches"),
         C.count_where(H > A).alias("home_wins"),
@@ -56,6 +62,7 @@ def home_advantage_by_region(feed: DataFrame, venues: DataFrame) -> DataFrame:
 
 
 def venue_season_summary(feed: DataFrame) -> DataFrame:
+    H, A = _scores()
     return _played(feed).groupBy("venue", "year").agg(
         F.count(F.lit(1)).alias("matches"),
         F.avg(H + A).alias("mean_total_points"),
@@ -65,6 +72,7 @@ def venue_season_summary(feed: DataFrame) -> DataFrame:
 
 def scoring_trends(feed: DataFrame) -> DataFrame:
     """Goals, behinds, kicking accuracy and mean team score per competition season."""
+    H, A = _scores()
     detail = (F.col("hgoals").isNotNull() & F.col("hbehinds").isNotNull()
               & F.col("agoals").isNotNull() & F.col("abehinds").isNotNull())
     agg = _played(feed).groupBy("comp_id", "year").agg(
@@ -84,6 +92,7 @@ def scoring_trends(feed: DataFrame) -> DataFrame:
 
 def round_summary(feed: DataFrame) -> DataFrame:
     """Per round: played matches, points, home wins, draws, biggest margin and scheduled count."""
+    H, A = _scores()
     cur = current_fixture(feed)
     is_played = (F.col("complete") == 100) & H.isNotNull() & A.isNotNull()
     agg = cur.groupBy("comp_id", "year", "round").agg(
