@@ -156,15 +156,14 @@ def score_corrections(feed: DataFrame) -> DataFrame:
         F.max("updated").alias("current_updated"),
     )
     changed = F.greatest(*[~F.col(f"first.{c}").eqNullSafe(F.col(f"current.{c}")) for c in scores])
-    seconds = F.unix_micros(F.col("current_updated").cast("timestamp")) - F.unix_micros(
-        F.col("first_updated").cast("timestamp"))
+    micros = F.timestamp_diff("MICROSECOND", F.col("first_updated"), F.col("current_updated"))
     return per_id.where(changed).select(
         "id", F.col("current.comp_id").alias("comp_id"), F.col("current.year").alias("year"),
         F.col("current.round").alias("round"),
         F.col("first.hscore").alias("first_hscore"), F.col("first.ascore").alias("first_ascore"),
         F.col("current.hscore").alias("current_hscore"),
         F.col("current.ascore").alias("current_ascore"),
-        (seconds / F.lit(3_600_000_000.0)).alias("delay_hours"),
+        (micros / F.lit(3_600_000_000.0)).alias("delay_hours"),
     )
 
 
@@ -220,3 +219,107 @@ def venue_regions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_corrections_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_corrections(Feeds(spark, data_dir).fixture_feed())
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the feeds, stating what the jobs
+# above return; the tests compare each job with its statement.
+
+CURRENT_FIXTURE_SQL = """
+SELECT * FROM fixture_feed
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC) = 1
+"""
+
+PLAYED_FIXTURE_SQL = f"""
+SELECT * FROM ({CURRENT_FIXTURE_SQL})
+WHERE complete = 100 AND hscore IS NOT NULL AND ascore IS NOT NULL
+"""
+
+CLEAN_FIXTURES_SQL = f"""
+SELECT c.comp_id, c.year, c.round,
+  CASE WHEN regexp_full_match(substr(c.localtime, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+       THEN try_cast(substr(c.localtime, 1, 10) AS DATE) END AS date,
+  CASE WHEN regexp_full_match(c.localtime, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+        AND try_cast(c.localtime AS TIMESTAMP) IS NOT NULL
+       THEN substr(c.localtime, 12, 8) END AS time,
+  v.region, c.venue, c.hteam, c.ateam, c.hscore, c.ascore, c.hscore - c.ascore AS hdiff,
+  c.is_grand_final, c.is_final,
+  CAST(c.hscore > c.ascore AS INTEGER) AS home_win,
+  CAST(c.ascore > c.hscore AS INTEGER) AS away_win, c.id
+FROM ({CURRENT_FIXTURE_SQL}) c LEFT JOIN venues v ON c.venue = v.venue
+"""
+
+FIXTURE_CURRENT_STATE_SQL = f"""
+SELECT id, comp_id, year, round, roundname, localtime, tz, venue, hteam, ateam, hteamid, ateamid,
+  hgoals, hbehinds, hscore, agoals, abehinds, ascore, complete, is_final, is_grand_final, updated
+FROM ({CURRENT_FIXTURE_SQL})
+"""
+
+TEAM_MATCH_ROWS_SQL = f"""
+WITH c AS ({CURRENT_FIXTURE_SQL}),
+r AS (
+  SELECT id, comp_id, year, round, localtime, hteam AS team, ateam AS opponent, 'home' AS side,
+         hgoals AS goals_for, agoals AS goals_against, hscore AS points_for, ascore AS points_against
+  FROM c
+  UNION ALL
+  SELECT id, comp_id, year, round, localtime, ateam, hteam, 'away', agoals, hgoals, ascore, hscore
+  FROM c)
+SELECT id, comp_id, year, round,
+  CASE WHEN regexp_full_match(substr(localtime, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+       THEN try_cast(substr(localtime, 1, 10) AS DATE) END AS date,
+  team, opponent, side, goals_for, goals_against, points_for, points_against,
+  CAST(points_for > points_against AS INTEGER) AS won
+FROM r
+"""
+
+TEAM_MATCH_HISTORY_SQL = f"""
+WITH clean AS ({CLEAN_FIXTURES_SQL}),
+pick AS (SELECT comp_id, hteam FROM clean WHERE id IS NOT NULL ORDER BY id LIMIT 1)
+SELECT clean.* FROM clean, pick
+WHERE clean.comp_id = pick.comp_id AND (clean.hteam = pick.hteam OR clean.ateam = pick.hteam)
+"""
+
+INVALID_FIXTURE_ROWS_SQL = f"""
+WITH c AS ({CURRENT_FIXTURE_SQL}),
+k AS (
+  SELECT c.*,
+    CASE WHEN regexp_full_match(localtime, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+          AND try_cast(localtime AS TIMESTAMP) IS NOT NULL THEN 0 ELSE 1 END AS bad_time,
+    (hgoals IS NULL OR hbehinds IS NULL OR hscore IS NULL
+       OR agoals IS NULL OR abehinds IS NULL OR ascore IS NULL) AS any_null,
+    (hgoals IS NOT NULL OR hbehinds IS NOT NULL OR hscore IS NOT NULL
+       OR agoals IS NOT NULL OR abehinds IS NOT NULL OR ascore IS NOT NULL) AS any_set,
+    venue IN (SELECT venue FROM venues) AS known
+  FROM c)
+SELECT id, 'bad_localtime' AS reason, comp_id, year, round, localtime, venue FROM k WHERE bad_time = 1
+UNION ALL SELECT id, 'same_team', comp_id, year, round, localtime, venue FROM k WHERE hteam = ateam
+UNION ALL SELECT id, 'missing_score', comp_id, year, round, localtime, venue FROM k
+  WHERE complete = 100 AND any_null
+UNION ALL SELECT id, 'early_score', comp_id, year, round, localtime, venue FROM k
+  WHERE complete = 0 AND any_set
+UNION ALL SELECT id, 'score_mismatch', comp_id, year, round, localtime, venue FROM k
+  WHERE coalesce(hscore <> 6 * hgoals + hbehinds, false) OR coalesce(ascore <> 6 * agoals + abehinds, false)
+UNION ALL SELECT id, 'unknown_venue', comp_id, year, round, localtime, venue FROM k
+  WHERE venue IS NULL OR NOT known
+"""
+
+VENUE_REGIONS_SQL = f"""
+SELECT c.venue, any_value(v.region) AS region, count(*) AS matches,
+  count(*) FILTER (WHERE complete = 100) AS played
+FROM ({CURRENT_FIXTURE_SQL}) c LEFT JOIN venues v ON c.venue = v.venue
+WHERE c.venue IS NOT NULL
+GROUP BY c.venue
+"""
+
+SCORE_CORRECTIONS_SQL = """
+WITH p AS (SELECT * FROM fixture_feed WHERE complete = 100),
+f AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated) = 1),
+l AS (SELECT * FROM p QUALIFY row_number() OVER (PARTITION BY id ORDER BY updated DESC) = 1)
+SELECT l.id, l.comp_id, l.year, l.round, f.hscore AS first_hscore, f.ascore AS first_ascore,
+  l.hscore AS current_hscore, l.ascore AS current_ascore,
+  (epoch_us(l.updated) - epoch_us(f.updated)) / 3600000000.0 AS delay_hours
+FROM f JOIN l ON f.id = l.id
+WHERE f.hgoals IS DISTINCT FROM l.hgoals OR f.hbehinds IS DISTINCT FROM l.hbehinds
+   OR f.hscore IS DISTINCT FROM l.hscore OR f.agoals IS DISTINCT FROM l.agoals
+   OR f.abehinds IS DISTINCT FROM l.abehinds OR f.ascore IS DISTINCT FROM l.ascore
+"""

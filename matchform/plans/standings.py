@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
 from matchform.operators import windows as W
-from matchform.plans.fixtures import current_fixture, played, team_rows
+from matchform.plans.fixtures import PLAYED_FIXTURE_SQL, current_fixture, played, team_rows
 from matchform.sources.readers import Feeds
 
 
@@ -172,3 +172,105 @@ def team_win_streaks_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_premiers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_premiers(_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the feeds, stating what the jobs
+# above return; the tests compare each job with its statement.
+
+PLAYED_TEAM_ROWS_SQL = f"""
+WITH m AS ({PLAYED_FIXTURE_SQL})
+SELECT id, comp_id, year, round, venue, is_final, is_grand_final, hteam AS team, 'home' AS side,
+       hscore AS pf, ascore AS pa FROM m
+UNION ALL
+SELECT id, comp_id, year, round, venue, is_final, is_grand_final, ateam, 'away', ascore, hscore FROM m
+"""
+
+_RECORD = """count(*) AS played, count(*) FILTER (WHERE pf > pa) AS wins,
+  count(*) FILTER (WHERE pf = pa) AS draws, count(*) FILTER (WHERE pf < pa) AS losses,
+  CAST(sum(pf) AS BIGINT) AS points_for, CAST(sum(pa) AS BIGINT) AS points_against"""
+
+SEASON_LADDER_SQL = f"""
+SELECT comp_id, year, team, {_RECORD},
+  CASE WHEN sum(pa) <> 0 THEN 100.0::DOUBLE * sum(pf) / sum(pa) END AS percentage
+FROM ({PLAYED_TEAM_ROWS_SQL}) WHERE is_final = 0 GROUP BY comp_id, year, team
+"""
+
+LADDER_BY_ROUND_SQL = f"""
+WITH r AS (
+  SELECT comp_id, year, team, round, {_RECORD}
+  FROM ({PLAYED_TEAM_ROWS_SQL}) WHERE is_final = 0 GROUP BY comp_id, year, team, round)
+SELECT comp_id, year, team, round,
+  CAST(sum(played) OVER w AS BIGINT) AS played, CAST(sum(wins) OVER w AS BIGINT) AS wins,
+  CAST(sum(draws) OVER w AS BIGINT) AS draws, CAST(sum(losses) OVER w AS BIGINT) AS losses,
+  CAST(sum(points_for) OVER w AS BIGINT) AS points_for,
+  CAST(sum(points_against) OVER w AS BIGINT) AS points_against
+FROM r
+WINDOW w AS (PARTITION BY comp_id, year, team ORDER BY round
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+HOME_AWAY_SPLIT_SQL = f"""
+SELECT comp_id, year, team, side, {_RECORD}
+FROM ({PLAYED_TEAM_ROWS_SQL}) GROUP BY comp_id, year, team, side
+"""
+
+TEAM_VENUE_RECORD_SQL = f"""
+SELECT comp_id, team, venue, count(*) AS played, count(*) FILTER (WHERE pf > pa) AS wins,
+  count(*) FILTER (WHERE pf = pa) AS draws, count(*) FILTER (WHERE pf < pa) AS losses,
+  avg(pf - pa) AS mean_margin
+FROM ({PLAYED_TEAM_ROWS_SQL}) GROUP BY comp_id, team, venue
+"""
+
+FINALS_HISTORY_SQL = f"""
+SELECT comp_id, team, count(*) AS finals, count(*) FILTER (WHERE pf > pa) AS finals_won,
+  count(*) FILTER (WHERE is_grand_final = 1) AS grand_finals,
+  count(*) FILTER (WHERE is_grand_final = 1 AND pf > pa) AS premierships,
+  count(DISTINCT year) AS seasons
+FROM ({PLAYED_TEAM_ROWS_SQL}) WHERE is_final = 1 GROUP BY comp_id, team
+"""
+
+HEAD_TO_HEAD_SQL = f"""
+WITH m AS ({PLAYED_FIXTURE_SQL}),
+p AS (
+  SELECT comp_id, least(hteam, ateam) AS team_a, greatest(hteam, ateam) AS team_b,
+    CASE WHEN hteam <= ateam THEN hscore ELSE ascore END AS a_pts,
+    CASE WHEN hteam <= ateam THEN ascore ELSE hscore END AS b_pts
+  FROM m)
+SELECT comp_id, team_a, team_b, count(*) AS matches,
+  count(*) FILTER (WHERE a_pts > b_pts) AS team_a_wins,
+  count(*) FILTER (WHERE a_pts < b_pts) AS team_b_wins,
+  count(*) FILTER (WHERE a_pts = b_pts) AS draws,
+  CAST(sum(a_pts) AS BIGINT) AS team_a_points, CAST(sum(b_pts) AS BIGINT) AS team_b_points
+FROM p GROUP BY comp_id, team_a, team_b
+"""
+
+TEAM_WIN_STREAKS_SQL = f"""
+WITH r AS (
+  SELECT comp_id, year, team, round, id, side,
+    CASE WHEN pf > pa THEN 'W' WHEN pf < pa THEN 'L' ELSE 'D' END AS res,
+    row_number() OVER (PARTITION BY comp_id, year, team ORDER BY round, id, side) AS k
+  FROM ({PLAYED_TEAM_ROWS_SQL})),
+g AS (
+  SELECT *, k - row_number() OVER (PARTITION BY comp_id, year, team, res
+                                   ORDER BY round, id, side) AS grp
+  FROM r),
+runs AS (SELECT comp_id, year, team, res, grp, count(*) AS len FROM g GROUP BY ALL)
+SELECT p.comp_id, p.year, p.team, p.played,
+  coalesce((SELECT max(len) FROM runs WHERE runs.comp_id = p.comp_id AND runs.year = p.year
+            AND runs.team = p.team AND res = 'W'), 0) AS longest_win_streak,
+  coalesce((SELECT max(len) FROM runs WHERE runs.comp_id = p.comp_id AND runs.year = p.year
+            AND runs.team = p.team AND res = 'L'), 0) AS longest_loss_streak
+FROM (SELECT comp_id, year, team, count(*) AS played FROM r GROUP BY ALL) p
+"""
+
+SEASON_PREMIERS_SQL = f"""
+WITH g AS (
+  SELECT * FROM ({PLAYED_FIXTURE_SQL}) WHERE is_grand_final = 1
+  QUALIFY row_number() OVER (PARTITION BY comp_id, year ORDER BY round DESC, id DESC) = 1)
+SELECT comp_id, year, id,
+  CASE WHEN hscore > ascore THEN hteam WHEN ascore > hscore THEN ateam END AS premier,
+  CASE WHEN hscore > ascore THEN ateam WHEN ascore > hscore THEN hteam END AS runner_up,
+  abs(hscore - ascore) AS margin
+FROM g
+"""

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
-from matchform.plans.fixtures import current_fixture, played, with_region
+from matchform.plans.fixtures import (
+    CURRENT_FIXTURE_SQL, PLAYED_FIXTURE_SQL, current_fixture, played, with_region,
+)
 from matchform.plans.players import AliasLookup
 from matchform.sources.readers import Feeds
 
@@ -175,3 +177,89 @@ def weather_scoring_effect_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def attendance_by_home_team_job(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feeds(spark, data_dir)
     return attendance_by_home_team(f.results_feed(), f.team_aliases())
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the feeds, stating what the jobs
+# above return; the tests compare each job with its statement.
+
+CLOSE_MATCH_SHARE_SQL = f"""
+SELECT comp_id, year, count(*) AS matches,
+  count(*) FILTER (WHERE abs(hscore - ascore) <= 6) AS close,
+  (count(*) FILTER (WHERE abs(hscore - ascore) <= 6))::DOUBLE / count(*) AS close_share,
+  avg(abs(hscore - ascore)) AS mean_margin, count(*) FILTER (WHERE hscore = ascore) AS draws
+FROM ({PLAYED_FIXTURE_SQL}) GROUP BY comp_id, year
+"""
+
+KICKOFF_TIME_PROFILE_SQL = f"""
+SELECT CASE WHEN regexp_full_match(localtime, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+             AND try_cast(localtime AS TIMESTAMP) IS NOT NULL
+            THEN CAST(hour(CAST(localtime AS TIMESTAMP)) AS INTEGER) END AS hour,
+  count(*) AS matches, count(*) FILTER (WHERE hscore > ascore) AS home_wins,
+  avg(hscore + ascore) AS mean_total_points
+FROM ({PLAYED_FIXTURE_SQL}) GROUP BY 1
+"""
+
+HOME_ADVANTAGE_BY_REGION_SQL = f"""
+SELECT v.region, m.year, count(*) AS matches,
+  count(*) FILTER (WHERE hscore > ascore) AS home_wins,
+  count(*) FILTER (WHERE hscore = ascore) AS draws,
+  (count(*) FILTER (WHERE hscore > ascore))::DOUBLE / count(*) AS home_win_rate
+FROM ({PLAYED_FIXTURE_SQL}) m LEFT JOIN venues v ON m.venue = v.venue
+GROUP BY v.region, m.year
+"""
+
+VENUE_SEASON_SUMMARY_SQL = f"""
+SELECT venue, year, count(*) AS matches, avg(hscore + ascore) AS mean_total_points,
+  max(abs(hscore - ascore)) AS max_margin
+FROM ({PLAYED_FIXTURE_SQL}) GROUP BY venue, year
+"""
+
+SCORING_TRENDS_SQL = f"""
+WITH m AS ({PLAYED_FIXTURE_SQL}),
+a AS (
+  SELECT comp_id, year, count(*) AS matches, sum(hscore + ascore) AS pts,
+    CAST(sum(hgoals + agoals) FILTER (WHERE hgoals IS NOT NULL AND hbehinds IS NOT NULL
+         AND agoals IS NOT NULL AND abehinds IS NOT NULL) AS BIGINT) AS goals,
+    CAST(sum(hbehinds + abehinds) FILTER (WHERE hgoals IS NOT NULL AND hbehinds IS NOT NULL
+         AND agoals IS NOT NULL AND abehinds IS NOT NULL) AS BIGINT) AS behinds
+  FROM m GROUP BY comp_id, year)
+SELECT comp_id, year, matches, pts::DOUBLE / (2 * matches) AS mean_team_points, goals, behinds,
+  CASE WHEN goals + behinds <> 0 THEN goals::DOUBLE / (goals + behinds) END AS accuracy
+FROM a
+"""
+
+ROUND_SUMMARY_SQL = f"""
+WITH c AS (
+  SELECT *, (complete = 100 AND hscore IS NOT NULL AND ascore IS NOT NULL) AS p
+  FROM ({CURRENT_FIXTURE_SQL}))
+SELECT comp_id, year, round, count(*) FILTER (WHERE p) AS matches,
+  CAST(sum(hscore + ascore) FILTER (WHERE p) AS BIGINT) AS total_points,
+  count(*) FILTER (WHERE p AND hscore > ascore) AS home_wins,
+  count(*) FILTER (WHERE p AND hscore = ascore) AS draws,
+  max(abs(hscore - ascore)) FILTER (WHERE p) AS biggest_margin,
+  count(*) AS scheduled
+FROM c GROUP BY comp_id, year, round HAVING count(*) FILTER (WHERE p) > 0
+"""
+
+DISTINCT_RESULTS_SQL = """
+SELECT * FROM results_feed QUALIFY row_number() OVER (PARTITION BY providerId) = 1
+"""
+
+WEATHER_SCORING_EFFECT_SQL = f"""
+WITH r AS (
+  SELECT *, lower(regexp_replace(weather, '^\\s+|\\s+$', '', 'g')) AS k FROM ({DISTINCT_RESULTS_SQL}))
+SELECT CASE WHEN k <> '' THEN k END AS weather, count(*) AS matches,
+  avg(home_points + away_points) AS mean_total_points,
+  avg(CASE WHEN isnan(temperature) THEN NULL ELSE temperature END) AS mean_temperature
+FROM r GROUP BY 1
+"""
+
+ATTENDANCE_BY_HOME_TEAM_SQL = f"""
+SELECT r.comp_id, r.year, coalesce(a.team, r.home_team) AS team, count(*) AS matches,
+  avg(attendance) AS mean_attendance, max(attendance) AS max_attendance,
+  count(*) FILTER (WHERE attendance IS NULL) AS missing
+FROM ({DISTINCT_RESULTS_SQL}) r
+LEFT JOIN team_aliases a ON a.comp_id = r.comp_id AND a.alias = r.home_team
+GROUP BY 1, 2, 3
+"""
