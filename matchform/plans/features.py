@@ -17,7 +17,7 @@ from matchform.operators.sides import attach_sides
 from matchform.plans import form as FM
 from matchform.plans import players as P
 from matchform.plans.fixtures import (
-    CLEAN_FIXTURE_COLUMNS, clean_fixtures, current_fixture,
+    CLEAN_FIXTURE_COLUMNS, CLEAN_FIXTURES_SQL, clean_fixtures, current_fixture,
 )
 from matchform.sources.readers import Feeds, seasons
 from matchform.sources.storage import store_and_reload, table_path
@@ -206,3 +206,42 @@ def season_feature_build(spark: SparkSession, data_dir: str, first_year: int | N
 
 def season_feature_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return season_feature_build(spark, data_dir)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the feeds, stating what the jobs
+# above return; the tests compare each job with its statement.
+
+
+def side_join_sql(groups_sql: str, values: list[str]) -> str:
+    """``away LEFT JOIN (clean fixture INNER JOIN home)`` over a per-side group statement."""
+    ht = ", ".join(f"h.{v} AS ht_{v}" for v in values)
+    at = ", ".join(f"a.{v} AS at_{v}" for v in values)
+    hts = ", ".join(f"fh.ht_{v}" for v in values)
+    return f"""
+WITH clean AS ({CLEAN_FIXTURES_SQL}), g AS ({groups_sql}),
+fh AS (
+  SELECT clean.*, {ht} FROM clean JOIN g h
+  ON h.side = 'home' AND h.comp_id = clean.comp_id AND h.year = clean.year
+     AND h.round = clean.round AND h.team = clean.hteam)
+SELECT a.comp_id, a.year, a.round, fh.date, fh.time, fh.region, fh.venue, fh.hteam,
+  a.team AS ateam, fh.hscore, fh.ascore, fh.hdiff, fh.is_grand_final, fh.is_final, fh.home_win,
+  fh.away_win, fh.id, {hts}, {at}
+FROM g a LEFT JOIN fh ON fh.comp_id = a.comp_id AND fh.year = a.year AND fh.round = a.round
+  AND fh.ateam = a.team
+WHERE a.side = 'away'
+"""
+
+
+MATCH_BOX_SCORE_SQL = side_join_sql(P.BASIC_GROUPS_SQL, list(P.BASIC))
+
+TEAM_RESULTS_WITH_OUTCOME_SQL = f"""
+WITH clean AS ({CLEAN_FIXTURES_SQL}), g AS ({P.BASIC_GROUPS_SQL}),
+s AS (SELECT id, comp_id, year, round, hteam AS team, 'home' AS side, home_win AS won FROM clean
+      UNION ALL
+      SELECT id, comp_id, year, round, ateam, 'away', away_win FROM clean)
+SELECT s.id, s.comp_id, s.year, s.round, s.team, s.side, s.won, g.avg_time_on_ground, g.goals,
+  g.behinds, g.kicks, g.handballs, g.disposals
+FROM s LEFT JOIN g ON g.comp_id = s.comp_id AND g.year = s.year AND g.round = s.round
+  AND g.team = s.team AND g.side = s.side
+"""

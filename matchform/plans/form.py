@@ -185,3 +185,38 @@ def upcoming_match_features_job(spark: SparkSession, data_dir: str) -> DataFrame
     return upcoming_match_features(f.fixture_feed(), f.venues(), f.player_match_stats(),
                                    f.team_aliases())
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the feeds, stating what the jobs
+# above return; the tests compare each job with its statement.
+
+
+def _player_sums_sql(values) -> str:
+    sums = ", ".join(f"CASE WHEN count({v}) = count(*) THEN CAST(sum({v}) AS BIGINT) END AS {v}"
+                     for v in values)
+    return f"""
+SELECT comp_id, year, struct_extract("round", 'roundNumber') AS round, player_id, {sums}
+FROM ({P.PLAYER_ID_ROWS_SQL}) GROUP BY ALL
+"""
+
+
+PLAYER_FORM_SQL = f"""
+SELECT comp_id, year, round, player_id,
+  CAST(coalesce(lag(goals) OVER w, 0) AS BIGINT) AS goals,
+  CAST(coalesce(lag(disposals) OVER w, 0) AS BIGINT) AS disposals,
+  coalesce(sum(coalesce(goals, 0)) OVER wp, 0)::DOUBLE / row_number() OVER w AS cum_goals,
+  coalesce(sum(coalesce(disposals, 0)) OVER wp, 0)::DOUBLE / row_number() OVER w AS cum_disposals
+FROM ({_player_sums_sql(["goals", "disposals"])})
+WINDOW w AS (PARTITION BY comp_id, year, player_id ORDER BY round),
+       wp AS (PARTITION BY comp_id, year, player_id ORDER BY round
+              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+PLAYER_ROLLING_DISPOSALS_SQL = f"""
+SELECT comp_id, year, round, player_id, disposals,
+  CASE WHEN count(disposals) OVER w = 3 THEN avg(disposals) OVER w END AS avg_disposals
+FROM ({_player_sums_sql(["disposals"])})
+WINDOW w AS (PARTITION BY comp_id, year, player_id ORDER BY round
+             ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""

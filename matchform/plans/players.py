@@ -305,3 +305,83 @@ def leading_goal_kickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return position_profile(Feeds(spark, data_dir).player_match_stats())
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the feeds, stating what the jobs
+# above return; the tests compare each job with its statement.
+
+DISTINCT_PLAYER_ROWS_SQL = "SELECT DISTINCT * FROM player_match_stats"
+
+PLAYER_ID_ROWS_SQL = f"""
+SELECT *, struct_extract(player, 'playerId') AS player_id FROM ({DISTINCT_PLAYER_ROWS_SQL})
+WHERE struct_extract(player, 'playerId') IS NOT NULL
+"""
+
+PLAYER_SEASON_TOTALS_SQL = f"""
+SELECT comp_id, year, player_id, count(DISTINCT providerId) AS games,
+  CAST(sum(goals) AS BIGINT) AS goals, CAST(sum(behinds) AS BIGINT) AS behinds,
+  CAST(sum(disposals) AS BIGINT) AS disposals, CAST(sum(marks) AS BIGINT) AS marks,
+  CAST(sum(tackles) AS BIGINT) AS tackles, CAST(sum(dreamTeamPoints) AS BIGINT) AS dream_team_points,
+  avg(CASE WHEN isnan(timeOnGroundPercentage) THEN NULL ELSE timeOnGroundPercentage END)
+    AS mean_time_on_ground
+FROM ({PLAYER_ID_ROWS_SQL}) GROUP BY comp_id, year, player_id
+"""
+
+PLAYER_CAREER_SUMMARY_SQL = f"""
+SELECT player_id, min(year) AS first_year, max(year) AS last_year, count(DISTINCT year) AS seasons,
+  count(DISTINCT (comp_id, providerId)) AS games, CAST(sum(goals) AS BIGINT) AS goals,
+  count(DISTINCT comp_id) AS competitions
+FROM ({PLAYER_ID_ROWS_SQL}) GROUP BY player_id
+"""
+
+LEADING_GOAL_KICKERS_SQL = f"""
+WITH g AS (
+  SELECT comp_id, year, player_id, CAST(coalesce(sum(goals), 0) AS BIGINT) AS goals
+  FROM ({PLAYER_ID_ROWS_SQL}) GROUP BY ALL),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY comp_id, year ORDER BY goals DESC) AS INTEGER) AS rank
+      FROM g)
+SELECT comp_id, year, player_id, goals, rank FROM r WHERE rank <= 10
+"""
+
+POSITION_PROFILE_SQL = f"""
+SELECT year, struct_extract(player, 'position') AS position, count(*) AS rows,
+  count(DISTINCT struct_extract(player, 'playerId')) AS players,
+  avg(goals) AS mean_goals, avg(disposals) AS mean_disposals, avg(tackles) AS mean_tackles,
+  avg(hitouts) AS mean_hitouts
+FROM ({DISTINCT_PLAYER_ROWS_SQL}) WHERE struct_extract(player, 'position') IS NOT NULL
+GROUP BY ALL
+"""
+
+
+def _metric_sql(m) -> str:
+    """DuckDB text of one delivered metric, NaN as null."""
+    text = f"struct_extract({m.parent}, '{m.leaf}')" if m.parent else m.leaf
+    return f"CASE WHEN isnan({text}) THEN NULL ELSE {text} END" if m.kind == "double" else text
+
+
+def team_groups_sql(profile: Profile, home_only: bool = False) -> str:
+    """Strict team roll-up of distinct player rows with canonical team names."""
+    aggs = []
+    for name, (leaf, how) in profile.items():
+        m = BY_LEAF[leaf]
+        strict = f"count(m_{leaf}) = count(*)"
+        value = f"avg(m_{leaf})" if how == "mean" else (
+            f"CAST(sum(m_{leaf}) AS BIGINT)" if m.kind == "long" else f"sum(m_{leaf})")
+        aggs.append(f"CASE WHEN {strict} THEN {value} END AS {name}")
+    leaves = sorted({leaf for leaf, _ in profile.values()})
+    cols = ", ".join(f"{_metric_sql(BY_LEAF[leaf])} AS m_{leaf}" for leaf in leaves)
+    side = "= 'home'" if home_only else "IS NOT NULL"
+    return f"""
+WITH r AS (
+  SELECT p.comp_id, p.year, struct_extract(p."round", 'roundNumber') AS round,
+    coalesce(a.team, struct_extract(p.team, 'name')) AS team, p.teamStatus AS side, {cols}
+  FROM ({DISTINCT_PLAYER_ROWS_SQL}) p
+  LEFT JOIN team_aliases a ON a.comp_id = p.comp_id AND a.alias = struct_extract(p.team, 'name')
+  WHERE p.teamStatus {side})
+SELECT comp_id, year, round, team, side, {", ".join(aggs)}
+FROM r GROUP BY comp_id, year, round, team, side
+"""
+
+
+BASIC_GROUPS_SQL = team_groups_sql(BASIC)

@@ -15,8 +15,8 @@ from matchform.functions import columns as C
 from matchform.functions.metrics import METRICS
 from matchform.operators.dedup import distinct_rows
 from matchform.plans import players as P
-from matchform.plans.fixtures import current_fixture
-from matchform.plans.trends import distinct_results
+from matchform.plans.fixtures import CURRENT_FIXTURE_SQL, current_fixture
+from matchform.plans.trends import DISTINCT_RESULTS_SQL, distinct_results
 from matchform.sources.readers import Feeds
 
 
@@ -165,3 +165,85 @@ def results_fixture_reconciliation_job(spark: SparkSession, data_dir: str) -> Da
 def team_name_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     f = Feeds(spark, data_dir)
     return team_name_audit(f.player_match_stats(), f.team_aliases(), f.fixture_feed())
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the feeds, stating what the jobs
+# above return; the tests compare each job with its statement.
+
+_GOAL_GROUPS_SQL = P.team_groups_sql({"player_goals": ("goals", "sum")})
+
+STATS_FIXTURE_RECONCILIATION_SQL = f"""
+WITH c AS (SELECT * FROM ({CURRENT_FIXTURE_SQL}) WHERE complete = 100),
+s AS (SELECT id, comp_id, year, round, 'home' AS side, hteam AS team, hgoals AS fixture_goals FROM c
+      UNION ALL
+      SELECT id, comp_id, year, round, 'away', ateam, agoals FROM c)
+SELECT s.id, s.side, s.team, s.fixture_goals, g.player_goals,
+  s.fixture_goals = g.player_goals AS agree
+FROM s JOIN ({_GOAL_GROUPS_SQL}) g ON g.comp_id = s.comp_id AND g.year = s.year
+  AND g.round = s.round AND g.team = s.team AND g.side = s.side
+"""
+
+ORPHAN_SIDES_REPORT_SQL = f"""
+WITH c AS (SELECT * FROM ({CURRENT_FIXTURE_SQL}) WHERE complete = 100),
+f AS (SELECT comp_id, year, round, hteam AS team, 'home' AS side FROM c
+      UNION SELECT comp_id, year, round, ateam, 'away' FROM c),
+s AS (SELECT DISTINCT p.comp_id, p.year, struct_extract(p."round", 'roundNumber') AS round,
+        coalesce(a.team, struct_extract(p.team, 'name')) AS team, p.teamStatus AS side
+      FROM player_match_stats p
+      LEFT JOIN team_aliases a ON a.comp_id = p.comp_id AND a.alias = struct_extract(p.team, 'name')
+      WHERE p.teamStatus IS NOT NULL)
+SELECT *, 'fixture' AS source FROM (SELECT * FROM f EXCEPT SELECT * FROM s)
+UNION ALL
+SELECT *, 'stats' AS source FROM (SELECT * FROM s EXCEPT SELECT * FROM f)
+"""
+
+RESULTS_FIXTURE_RECONCILIATION_SQL = f"""
+WITH r AS (
+  SELECT r.*, coalesce(a.team, r.home_team) AS canon FROM ({DISTINCT_RESULTS_SQL}) r
+  LEFT JOIN team_aliases a ON a.comp_id = r.comp_id AND a.alias = r.home_team),
+m AS (
+  SELECT r.providerId, c.id, c.hscore, c.ascore, r.home_points, r.away_points
+  FROM r LEFT JOIN ({CURRENT_FIXTURE_SQL}) c ON c.comp_id = r.comp_id AND c.year = r.year
+    AND c.round = r."round" AND c.hteam = r.canon
+  QUALIFY row_number() OVER (PARTITION BY r.providerId ORDER BY c.id NULLS LAST) = 1)
+SELECT providerId AS provider_id, id, home_points, away_points, hscore, ascore,
+  CASE WHEN id IS NOT NULL THEN home_points = hscore AND away_points = ascore END AS agree
+FROM m
+"""
+
+TEAM_NAME_AUDIT_SQL = """
+WITH n AS (
+  SELECT comp_id, struct_extract(team, 'name') AS name, 1 AS is_team FROM player_match_stats
+  UNION ALL SELECT comp_id, home.team.name, 0 FROM player_match_stats
+  UNION ALL SELECT comp_id, away.team.name, 0 FROM player_match_stats
+  UNION ALL SELECT comp_id, home.team.club.name, 0 FROM player_match_stats
+  UNION ALL SELECT comp_id, away.team.club.name, 0 FROM player_match_stats),
+c AS (SELECT comp_id, name, CAST(sum(is_team) AS BIGINT) AS rows FROM n
+      WHERE name IS NOT NULL GROUP BY ALL),
+k AS (SELECT DISTINCT comp_id, hteam AS t FROM fixture_feed
+      UNION SELECT DISTINCT comp_id, ateam FROM fixture_feed)
+SELECT c.comp_id, c.name, coalesce(a.team, c.name) AS team, a.team IS NOT NULL AS mapped,
+  EXISTS (SELECT 1 FROM k WHERE k.comp_id = c.comp_id AND k.t = coalesce(a.team, c.name))
+    AS in_fixture,
+  c.rows
+FROM c LEFT JOIN team_aliases a ON a.comp_id = c.comp_id AND a.alias = c.name
+"""
+
+
+def _coverage_sql() -> str:
+    parts = []
+    for m in METRICS:
+        text = f"struct_extract({m.parent}, '{m.leaf}')" if m.parent else m.leaf
+        miss = f"({text} IS NULL OR isnan({text}))" if m.kind == "double" else f"{text} IS NULL"
+        parts.append(f"SELECT year, '{m.snake}' AS metric, count(*) AS rows, "
+                     f"count(*) FILTER (WHERE {miss}) AS missing FROM d GROUP BY year")
+    union = "\nUNION ALL ".join(parts)
+    return f"""
+WITH d AS ({P.DISTINCT_PLAYER_ROWS_SQL}),
+u AS ({union})
+SELECT year, metric, rows, missing, missing::DOUBLE / rows AS share FROM u
+"""
+
+
+METRIC_COVERAGE_BY_SEASON_SQL = _coverage_sql()

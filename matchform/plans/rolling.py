@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
 from matchform.operators import windows as W
-from matchform.plans.fixtures import current_fixture, team_rows
+from matchform.plans.fixtures import CURRENT_FIXTURE_SQL, current_fixture, team_rows
 from matchform.sources.readers import Feeds
 
 OUT = ("comp_id", "year", "team", "id", "date", "side", "goals")
@@ -60,3 +60,36 @@ def rolling_home_goals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lagged_rolling_goals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return lagged_rolling_goals(Feeds(spark, data_dir).fixture_feed())
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the feeds, stating what the jobs
+# above return; the tests compare each job with its statement.
+
+TEAM_GOAL_ROWS_SQL = f"""
+WITH c AS ({CURRENT_FIXTURE_SQL}),
+r AS (SELECT comp_id, year, hteam AS team, id, localtime, 'home' AS side, hgoals AS goals FROM c
+      UNION ALL
+      SELECT comp_id, year, ateam, id, localtime, 'away', agoals FROM c)
+SELECT comp_id, year, team, id,
+  CASE WHEN regexp_full_match(substr(localtime, 1, 10), '\\d{{4}}-\\d{{2}}-\\d{{2}}')
+       THEN try_cast(substr(localtime, 1, 10) AS DATE) END AS date, side, goals
+FROM r
+"""
+
+
+def _rolling_sql(partition: str, frame: str, width: int, name: str) -> str:
+    w = f"(PARTITION BY {partition} ORDER BY date ASC NULLS LAST, id, side ROWS BETWEEN {frame})"
+    return f"""
+SELECT comp_id, year, team, id, date, side, goals,
+  CASE WHEN count(goals) OVER {w} = {width} THEN avg(goals) OVER {w} END AS {name}
+FROM ({TEAM_GOAL_ROWS_SQL})
+"""
+
+
+ROLLING_TEAM_GOALS_SQL = _rolling_sql("comp_id, year, team", "2 PRECEDING AND CURRENT ROW", 3,
+                                      "avg_goals")
+ROLLING_HOME_GOALS_SQL = _rolling_sql("comp_id, year, team, side", "2 PRECEDING AND CURRENT ROW",
+                                      3, "avg_goals")
+LAGGED_ROLLING_GOALS_SQL = _rolling_sql("comp_id, year, team", "3 PRECEDING AND 1 PRECEDING", 3,
+                                        "prior_avg_goals")
