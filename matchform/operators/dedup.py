@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Lookups up to this many rows are broadcast to every task; larger ones are joined by shuffle.
 BROADCAST_MAX_ROWS = 2_000_000
@@ -28,22 +29,43 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataF
 
 
 def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
-    """A 256-bit digest of the named columns (all by default), equal exactly for equal rows.
+    """A SHA-256 digest of the named columns (all by default): a row's content identity.
 
     Field names are part of the digested text, so nulls in different
-    positions never collide; NaN is written as ``NaN``.
+    positions never collide; NaN is written as ``NaN``. Used where the digest
+    alone identifies a row (landing streamed rows exactly once).
     """
     cols = list(columns) if columns is not None else df.columns
     body = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
     return F.unhex(F.sha2(body, 256))
 
 
+def _leaves(dtype: T.DataType, col: Column) -> list[Column]:
+    if isinstance(dtype, T.StructType):
+        return [x for f in dtype.fields for x in _leaves(f.dataType, col.getField(f.name))]
+    return [col]
+
+
+def fast_fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A 96-bit hash of the named columns, leaf by leaf with null markers.
+
+    Cheaper than ``row_fingerprint`` (no text is built). It is only used next
+    to kept columns as a de-duplication key, so two different rows could only
+    be merged if they agreed on every kept value and collided in 96 bits.
+    """
+    args = []
+    for c in columns:
+        for leaf in _leaves(df.schema[c].dataType, F.col(c)):
+            args += [leaf, leaf.isNull()]
+    return F.struct(F.xxhash64(*args).alias("h1"), F.hash(*args).alias("h2"))
+
+
 def distinct_rows(df: DataFrame, keep: Mapping[str, str] | Sequence[str]) -> DataFrame:
     """A projection of the distinct rows of ``df``.
 
     ``keep`` maps output names to column paths (``"round": "round.roundNumber"``)
     or lists top-level names. Rows count as repeats only when every column of
-    ``df`` is equal, yet only the kept values and a 32-byte digest of the
+    ``df`` is equal, yet only the kept values and a 96-bit hash of the
     top-level columns not kept whole cross the shuffle, which keeps wide text
     (names, URLs) out of the exchange. The de-duplication is a hash
     aggregate on those values, with partial aggregation before the shuffle.
@@ -54,16 +76,25 @@ def distinct_rows(df: DataFrame, keep: Mapping[str, str] | Sequence[str]) -> Dat
     rest = [c for c in df.columns if c not in whole]
     cols = [F.col(path).alias(name) for name, path in keep.items()]
     if rest:
-        cols.append(row_fingerprint(df, rest).alias("_row_digest"))
+        cols.append(fast_fingerprint(df, rest).alias("_row_digest"))
     out = df.select(*cols).distinct()
     return out.drop("_row_digest") if rest else out
 
 
+_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The size is proved by counting at most ``max_rows + 1`` rows, a cheap
     action on a lookup table, rather than trusted from file-size estimates.
+    The outcome is remembered per session and plan, so jobs that join the
+    same lookup do not count it again.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    key = (id(df.sparkSession), df.semanticHash(), max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(df) if small else df
