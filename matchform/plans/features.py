@@ -104,12 +104,20 @@ def features_to_csv_rows(features: DataFrame) -> DataFrame:
     return features.select(*flat)
 
 
+CSV_OPTIONS = {
+    "header": True, "nullValue": "NA", "emptyValue": '""', "quoteAll": False, "escape": '"',
+    "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+
 def export_csv(features: DataFrame, path: str) -> None:
-    """CSV part files with a header line, missing values as ``NA``, quoted where needed."""
-    (features_to_csv_rows(features).write.mode("overwrite")
-     .option("header", True).option("nullValue", "NA").option("emptyValue", '""')
-     .option("quoteAll", False).option("escape", '"').option("dateFormat", "yyyy-MM-dd")
-     .csv(path))
+    """CSV part files with a header line, missing values as ``NA``, quoted where needed.
+
+    Text is written exactly, surrounding spaces included (a venue spelled
+    with a trailing space stays distinct from the plain spelling).
+    """
+    features_to_csv_rows(features).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_exported_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -118,8 +126,7 @@ def read_exported_csv(spark: SparkSession, path: str, like: DataFrame) -> DataFr
 
     fields = [like.schema[c] for c in CLEAN_FIXTURE_COLUMNS]
     fields += [T.StructField(f"{m}_{leaf}", T.DoubleType()) for m in FEATURE_MAPS for leaf in METRIC_LEAVES]
-    flat = (spark.read.schema(T.StructType(fields)).option("header", True)
-            .option("nullValue", "NA").option("escape", '"').option("dateFormat", "yyyy-MM-dd")
+    flat = (spark.read.schema(T.StructType(fields)).options(**CSV_OPTIONS)
             .option("mode", "FAILFAST").csv(path))
 
     def rebuild(m: str):
@@ -198,9 +205,7 @@ def season_feature_build(spark: SparkSession, data_dir: str, first_year: int | N
     csv_path = path("match_features_csv")
     (features_to_csv_rows(feats).withColumn("season", F.col("year"))
      .write.mode("overwrite").partitionBy("season")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("header", True).option("nullValue", "NA").option("escape", '"')
-     .option("dateFormat", "yyyy-MM-dd").csv(csv_path))
+     .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS).csv(csv_path))
     return feats
 
 
