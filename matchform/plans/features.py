@@ -36,39 +36,27 @@ def match_box_score(feed, venues, raw, aliases) -> DataFrame:
     return attach_sides(_clean(feed, venues), groups, list(P.BASIC), CLEAN_FIXTURE_COLUMNS)
 
 
-def match_features_from(clean: DataFrame, form_flat: DataFrame) -> DataFrame:
-    """The feature layout from a clean fixture and flat team form (``prev_<m>``, ``cum_<m>``)."""
-    values = [f"{k}_{m}" for k in ("prev", "cum") for m in METRIC_LEAVES]
-    wide = attach_sides(clean, form_flat, values, CLEAN_FIXTURE_COLUMNS)
-
-    def side_map(prefix: str, kind: str):
-        present = F.col(f"{prefix}{kind}_{METRIC_LEAVES[0]}").isNotNull()
-        return C.map_or_null(present, {m: F.col(f"{prefix}{kind}_{m}") for m in METRIC_LEAVES})
-
-    return wide.select(
-        *CLEAN_FIXTURE_COLUMNS,
-        side_map("ht_", "prev").alias("ht_prev"), side_map("ht_", "cum").alias("ht_cum"),
-        side_map("at_", "prev").alias("at_prev"), side_map("at_", "cum").alias("at_cum"),
-    )
+def match_features_from(clean: DataFrame, form: DataFrame) -> DataFrame:
+    """The feature layout from a clean fixture and team form as arrays (``prev``, ``cum``)."""
+    wide = attach_sides(clean, form, ["prev", "cum"], CLEAN_FIXTURE_COLUMNS)
+    return wide.select(*CLEAN_FIXTURE_COLUMNS,
+                       *[FM.metric_map(F.col(m)).alias(m) for m in FEATURE_MAPS])
 
 
 def match_features(feed, venues, raw, aliases) -> DataFrame:
-    form_flat = FM.team_form_flat(P.team_totals(raw, aliases))
-    return match_features_from(_clean(feed, venues), form_flat)
+    form = FM.form_arrays(FM.team_form_flat(P.team_totals(raw, aliases)))
+    return match_features_from(_clean(feed, venues), form)
 
 
 def match_player_averages(feed, venues, raw, aliases) -> DataFrame:
     """Each match with both teams' per-player averages (four counts summed, the rest averaged)."""
-    # A marker column tells a missing group (null map) from a group whose values are all null.
-    groups = P.team_totals(raw, aliases, P.MIXED).withColumn("present", F.lit(True))
-    wide = attach_sides(_clean(feed, venues), groups, [*P.MIXED, "present"], CLEAN_FIXTURE_COLUMNS)
-
-    def stats(prefix: str):
-        values = {m: F.col(prefix + m) for m in METRIC_LEAVES}
-        return C.map_or_null(F.col(prefix + "present").isNotNull(), values)
-
-    return wide.select(*CLEAN_FIXTURE_COLUMNS, stats("ht_").alias("ht_stats"),
-                       stats("at_").alias("at_stats"))
+    # Each group's values travel as one array; a missing group gives a null array, so a null map.
+    totals = P.team_totals(raw, aliases, P.MIXED)
+    groups = totals.select(*P.TEAM_KEYS, F.array(*[F.col(m).cast("double") for m in P.MIXED])
+                           .alias("stats"))
+    wide = attach_sides(_clean(feed, venues), groups, ["stats"], CLEAN_FIXTURE_COLUMNS)
+    return wide.select(*CLEAN_FIXTURE_COLUMNS, FM.metric_map(F.col("ht_stats")).alias("ht_stats"),
+                       FM.metric_map(F.col("at_stats")).alias("at_stats"))
 
 
 def team_results_with_outcome(feed, venues, raw, aliases) -> DataFrame:
@@ -195,12 +183,9 @@ def season_feature_build(spark: SparkSession, data_dir: str, first_year: int | N
     store_and_reload(P.clean_player_stats(raw, aliases), path("clean_player_stats"), **rng)
     flat = FM.team_form_flat(P.team_totals(raw, aliases))
     form = store_and_reload(FM.form_maps(flat), path("team_form"), **rng)
-    flat_back = form.select(
-        *P.TEAM_KEYS,
-        *[F.col("prev")[m].alias("prev_" + m) for m in METRIC_LEAVES],
-        *[F.col("cum")[m].alias("cum_" + m) for m in METRIC_LEAVES],
-    )
-    feats = store_and_reload(match_features_from(clean, flat_back), path("match_features"), **rng)
+    arrays = form.select(*P.TEAM_KEYS, FM.metric_array(F.col("prev")).alias("prev"),
+                         FM.metric_array(F.col("cum")).alias("cum"))
+    feats = store_and_reload(match_features_from(clean, arrays), path("match_features"), **rng)
     # One CSV folder per season (the year column stays in the files), replaced per season.
     csv_path = path("match_features_csv")
     (features_to_csv_rows(feats).withColumn("season", F.col("year"))

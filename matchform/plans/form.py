@@ -37,14 +37,35 @@ def team_form_flat(totals: DataFrame, unbiased: bool = False,
     return totals.select(*P.TEAM_KEYS, *W.form_columns(values, team_window(), unbiased))
 
 
-def form_maps(flat: DataFrame, values: Sequence[str] = METRIC_LEAVES) -> DataFrame:
+def form_arrays(flat: DataFrame, values: Sequence[str] = METRIC_LEAVES) -> DataFrame:
+    """Team keys plus ``prev`` and ``cum`` as ``array<double>`` in metric order.
+
+    Arrays keep the rows compact and the plans narrow while the form table
+    is shuffled into joins; maps are built once, at the output.
+    """
     return flat.select(
         *P.TEAM_KEYS,
-        C.to_map({v: F.col("prev_" + v) for v in values}).alias("prev"),
-        C.to_map({v: F.col("cum_" + v) for v in values}).alias("cum"),
+        F.array(*[F.col("prev_" + v).cast("double") for v in values]).alias("prev"),
+        F.array(*[F.col("cum_" + v).cast("double") for v in values]).alias("cum"),
     )
 
 
+def metric_map(values, keys: Sequence[str] = METRIC_LEAVES):
+    """``map<string,double>`` from an array in metric order; a null array gives a null map."""
+    return F.map_from_arrays(F.array(*[F.lit(k) for k in keys]), values)
+
+
+def metric_array(map_col, keys: Sequence[str] = METRIC_LEAVES):
+    """The values of a metric map as an array in metric order."""
+    return F.array(*[F.element_at(map_col, F.lit(k)) for k in keys])
+
+
+def form_maps(flat: DataFrame, values: Sequence[str] = METRIC_LEAVES) -> DataFrame:
+    arrays = form_arrays(flat, values)
+    return arrays.select(*P.TEAM_KEYS, metric_map(F.col("prev"), values).alias("prev"),
+                         metric_map(F.col("cum"), values).alias("cum"))
+
+
 def team_form(raw: DataFrame, aliases: DataFrame, unbiased: bool = False) -> DataFrame:
     return form_maps(team_form_flat(P.team_totals(raw, aliases), unbiased))
 

@@ -115,4 +115,8 @@ def checkpointed(df: DataFrame) -> DataFrame:
     them, and a lost executor costs a re-read rather than a recomputation.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()                      # computed once: for the count and for the checkpoint write
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
