@@ -133,11 +133,21 @@ def match_box_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_box_score(f.fixture_feed(), f.venues(), f.player_match_stats(), f.team_aliases())
 
 
-def match_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match features of the whole feed, stored partitioned by year."""
+def stored_match_features(spark: SparkSession, data_dir: str,
+                          table: str = "match_features") -> DataFrame:
+    """Match features of the whole feed, stored by year under ``table`` and read back.
+
+    Jobs that make several passes over the features (profiles, models) read
+    the stored rows instead of recomputing them; each names its own table.
+    """
     f = Feeds(spark, data_dir)
     feats = match_features(f.fixture_feed(), f.venues(), f.player_match_stats(), f.team_aliases())
-    return store_and_reload(feats, table_path(spark, data_dir, "match_features"))
+    return store_and_reload(feats, table_path(spark, data_dir, table))
+
+
+def match_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match features of the whole feed, stored partitioned by year."""
+    return stored_match_features(spark, data_dir)
 
 
 def match_player_averages_job(spark: SparkSession, data_dir: str) -> DataFrame:

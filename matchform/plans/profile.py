@@ -154,17 +154,17 @@ def approx_distinct_players(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 
-def _features(spark, data_dir):
-    f = Feeds(spark, data_dir)
-    return FE.match_features(f.fixture_feed(), f.venues(), f.player_match_stats(), f.team_aliases())
+def _features(spark, data_dir, use):
+    """The match features, stored once for this job's passes and read back."""
+    return FE.stored_match_features(spark, data_dir, f"match_features_for_{use}")
 
 
 def feature_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return column_summary(_features(spark, data_dir))
+    return column_summary(_features(spark, data_dir, "summary"))
 
 
 def metric_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return metric_histogram(_features(spark, data_dir), "ht_goals")
+    return metric_histogram(_features(spark, data_dir, "histogram"), "ht_goals")
 
 
 def approx_metric_quartiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
