@@ -16,7 +16,7 @@ from matchform.sources.readers import Feeds
 
 @pytest.fixture(scope="module")
 def feats(spark, sf001):
-    return models._features(spark, sf001)
+    return models._features(spark, sf001, "tests")
 
 
 def test_win_model_beats_base_rate_on_later_seasons(spark, feats):
