@@ -56,3 +56,14 @@ def test_season_filter_reaches_the_scan(spark, feeds):
     df = standings.season_ladder(feeds.fixture_feed().where("year = 2024"))
     text = df._jdf.queryExecution().sparkPlan().toString()
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,2024)" in text
+
+
+def test_side_tables_are_computed_once_for_both_halves(feeds):
+    df = features.match_features(feeds.fixture_feed(), feeds.venues(), feeds.player_match_stats(),
+                                 feeds.team_aliases())
+    assert "player_match_stats" not in plan_text(df)      # read from the materialised side table
+
+
+def test_top_goal_kickers_limit_each_task_before_the_shuffle(feeds):
+    text = plan_text(players.leading_goal_kickers(feeds.player_match_stats()))
+    assert "WindowGroupLimit" in text and "Partial" in text
