@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from matchform.functions import columns as C
 from matchform.functions.metrics import METRICS
 from matchform.operators.dedup import distinct_rows
+from matchform.operators.quantiles import exact_quantiles
 from matchform.plans import features as FE
 from matchform.plans import players as P
 from matchform.sources.readers import Feeds
@@ -31,26 +32,24 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def column_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Minimum, linear-interpolated quartiles, mean, maximum and missing count per column.
 
-    Null and NaN are missing. The quartiles use Spark's exact ``percentile``
-    (position ``1 + (n - 1) p`` between sorted neighbours).
+    Null and NaN are missing. Quartiles sit at position ``1 + (n - 1) p`` of
+    the sorted values, between neighbours, found by exact distributed
+    selection (``operators.quantiles``) rather than by holding every distinct
+    value of a column in one task.
     """
     columns = list(columns) if columns is not None else numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(columns):
-        v = C.nan_to_null(F.col(c).cast("double"))
-        aggs += [
-            F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"), F.avg(v).alias(f"mean{i}"),
-            F.percentile(v, [0.25, 0.5, 0.75]).alias(f"q{i}"),
-            F.count(F.lit(1)).alias(f"n{i}"), F.count(v).alias(f"k{i}"),
-        ]
-    one = df.agg(*aggs)
-    rows = [F.struct(
-        F.lit(c).alias("column"), F.col(f"min{i}").alias("min"),
-        F.col(f"q{i}")[0].alias("q1"), F.col(f"q{i}")[1].alias("median"),
-        F.col(f"q{i}")[2].alias("q3"), F.col(f"mean{i}").alias("mean"),
-        F.col(f"max{i}").alias("max"), (F.col(f"n{i}") - F.col(f"k{i}")).alias("missing"),
-    ) for i, c in enumerate(columns)]
-    return one.select(F.inline(F.array(*rows)))
+    values = [F.struct(F.lit(c).alias("key"), C.nan_to_null(F.col(c).cast("double")).alias("v"))
+              for c in columns]
+    long = df.select(F.inline(F.array(*values)))
+    stats = long.groupBy("key").agg(
+        F.min("v").alias("min"), F.max("v").alias("max"), F.avg("v").alias("mean"),
+        (F.count(F.lit(1)) - F.count("v")).alias("missing"))
+    quart = exact_quantiles(long.where(F.col("v").isNotNull()), [0.25, 0.5, 0.75])
+    qrows = [(c, *(quart[c][1] if c in quart else (None, None, None))) for c in columns]
+    q = df.sparkSession.createDataFrame(qrows, "key string, q1 double, median double, q3 double")
+    out = stats.join(F.broadcast(q), "key", "right")
+    return out.select(F.col("key").alias("column"), "min", "q1", "median", "q3", "mean", "max",
+                      F.coalesce(F.col("missing"), F.lit(0)).cast("long").alias("missing"))
 
 
 def feature_column(features: DataFrame, name: str) -> Column:
