@@ -13,10 +13,13 @@ overwrite); a job over the whole feed replaces the whole table.
 
 from __future__ import annotations
 
+import atexit
 import hashlib
 import os
 import re
+import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,15 +111,24 @@ def store_and_reload(
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` materialised in the shared checkpoint folder, its lineage cut.
+    """``df`` written once as a temporary table in the shared checkpoint folder, its lineage cut.
 
     Used before iterative work (model fitting, several actions over one
-    table) so each pass reads the materialised rows instead of recomputing
-    them, and a lost executor costs a re-read rather than a recomputation.
+    table) so each pass reads the stored rows instead of recomputing them,
+    and a lost executor costs a re-read. The table is removed when the
+    Python process ends.
     """
-    checkpoint_root(df.sparkSession)
-    df.persist()                      # computed once: for the count and for the checkpoint write
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    atexit.register(_remove, spark.sparkContext._jvm, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _remove(jvm, path: str) -> None:
+    """Deletes a table that this process wrote."""
     try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+        folder = jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(jvm.org.apache.hadoop.conf.Configuration()).delete(folder, True)
+    except (Py4JError, OSError):
+        pass                        # Spark's own process has ended before this one
