@@ -55,7 +55,7 @@ class ToxicityModel:
         return pd.Series(1 / (1 + np.exp(-np.clip(z, -50, 50))))
 
 
-def _fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 0.01, rounds: int = 50) -> np.ndarray:
+def _fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, rounds: int = 50) -> np.ndarray:
     """Logistic regression by Newton steps; the classes count alike."""
     x = np.c_[x, np.ones(len(x))]
     weight = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
