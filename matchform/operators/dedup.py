@@ -1,4 +1,4 @@
-"""Version reduction, exact de-duplication and size-checked broadcasts."""
+"""Version reduction and exact de-duplication."""
 
 from __future__ import annotations
 
@@ -8,9 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Lookups up to this many rows are broadcast to every task; larger ones are joined by shuffle.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
     """Per key, the row with the greatest ``order_by`` (rows tied on it must be identical).
@@ -23,11 +20,6 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFra
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def earliest_per_key(df: DataFrame, keys: Sequence[str], order_by: str) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col(order_by).asc())
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
-
-
 def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
     """A SHA-256 digest of the named columns (all by default): a row's content identity.
 
@@ -79,22 +71,3 @@ def distinct_rows(df: DataFrame, keep: Mapping[str, str] | Sequence[str]) -> Dat
         cols.append(fast_fingerprint(df, rest).alias("_row_digest"))
     out = df.select(*cols).distinct()
     return out.drop("_row_digest") if rest else out
-
-
-_SIZE_CHECKS: dict[tuple[int, int, int], bool] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The size is proved by counting at most ``max_rows + 1`` rows, a cheap
-    action on a lookup table, rather than trusted from file-size estimates.
-    The outcome is remembered per session and plan, so jobs that join the
-    same lookup do not count it again.
-    """
-    key = (id(df.sparkSession), df.semanticHash(), max_rows)
-    small = _SIZE_CHECKS.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _SIZE_CHECKS[key] = small
-    return F.broadcast(df) if small else df

@@ -1,12 +1,9 @@
-"""Exact quantiles by distributed selection.
+"""Exact quantiles of large columns.
 
-Each wanted rank is narrowed over a few passes: the values of its current
-range are counted in equal-width buckets (one grouped aggregate, partial
-aggregation before the shuffle), and the range shrinks to the bucket that
-holds the rank. Once a range holds at most ``collect_limit`` values they are
-brought back sorted. Nothing larger than ``targets x buckets`` counts and one
-value per target ever reaches the driver, and no task sorts more than
-``collect_limit`` values for a target, whatever the data size.
+Values are counted, so repeated ones take one row, and sorted into ranges that
+are split over the tasks. Range totals turn into starting ranks, and a running
+count inside each range finds the rows that hold the wanted ranks. No task
+holds a whole column, and only the wanted values reach the driver.
 """
 
 from __future__ import annotations
@@ -17,76 +14,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def _ranks(n: int, probs: Sequence[float]) -> set[int]:
-    out = set()
-    for p in probs:
-        pos = 1 + (n - 1) * p
-        out.update({math.floor(pos), min(n, math.floor(pos) + 1)})
-    return out
+from matchform.sources.storage import checkpointed
 
 
-def exact_quantiles(long: DataFrame, probs: Sequence[float], buckets: int = 1024,
-                    collect_limit: int = 100_000) -> dict:
+def exact_quantiles(long: DataFrame, probs: Sequence[float]) -> dict:
     """Linear-interpolated quantiles per key of ``long`` (columns ``key``, ``v``; no nulls).
 
     Returns ``{key: (n, [q for each p])}``; the p-quantile sits at position
     ``1 + (n - 1) p`` of the sorted values, between its neighbours.
     """
-    spark = long.sparkSession
-    stats = {r["key"]: (r["n"], r["lo"], r["hi"]) for r in long.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
-    # target -> [key, rank, lo, hi, below (values < lo), value or None]
-    targets = {}
-    for key, (n, lo, hi) in stats.items():
-        for r in _ranks(n, probs):
-            targets[(key, r)] = [lo, hi, 0, lo if lo == hi else None]
-    while any(t[3] is None for t in targets.values()):
-        open_t = [(k, r, t[0], t[1]) for (k, r), t in targets.items() if t[3] is None]
-        ranges = spark.createDataFrame(open_t, "key string, rank long, lo double, hi double")
-        hit = long.join(F.broadcast(ranges), "key").where(
-            (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-        width = (F.col("hi") - F.col("lo")) / F.lit(buckets)
-        bucket = F.least(F.lit(buckets - 1), F.floor((F.col("v") - F.col("lo")) / width))
-        counts = hit.groupBy("key", "rank", bucket.alias("b")).agg(
-            F.count(F.lit(1)).alias("c"), F.min("v").alias("bmin"), F.max("v").alias("bmax"))
-        by_target: dict = {}
-        for row in counts.collect():
-            by_target.setdefault((row["key"], row["rank"]), []).append(row)
-        small = []
-        for (key, r), rows in by_target.items():
-            t = targets[(key, r)]
-            total = sum(x["c"] for x in rows)
-            if total <= collect_limit:
-                small.append((key, r, t[0], t[1]))
-                continue
-            seen = t[2]
-            for x in sorted(rows, key=lambda x: x["b"]):
-                if seen + x["c"] >= r:
-                    t[0], t[1], t[2] = x["bmin"], x["bmax"], seen
-                    if x["bmin"] == x["bmax"]:
-                        t[3] = x["bmin"]
-                    break
-                seen += x["c"]
-        if small:
-            want = spark.createDataFrame(
-                [(k, r, lo, hi, r - targets[(k, r)][2]) for k, r, lo, hi in small],
-                "key string, rank long, lo double, hi double, want long")
-            sel = long.join(F.broadcast(want), "key").where(
-                (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
-            order = Window.partitionBy("key", "rank").orderBy("v")
-            picked = sel.withColumn("_i", F.row_number().over(order)).where(
-                F.col("_i") == F.col("want")).select("key", "rank", "v").collect()
-            for row in picked:
-                targets[(row["key"], row["rank"])][3] = row["v"]
+    counted = long.groupBy("key", "v").agg(F.count(F.lit(1)).alias("c"))
+    placed = checkpointed(counted.repartitionByRange("key", "v").withColumn("part", F.spark_partition_id()))
+    earlier = Window.partitionBy("key").orderBy("part")
+    parts = placed.groupBy("key", "part").agg(F.sum("c").alias("size")).select(
+        "key", "part", (F.sum("size").over(earlier) - F.col("size")).alias("before"),
+        F.sum("size").over(Window.partitionBy("key")).alias("n"))
+    inside = Window.partitionBy("key", "part").orderBy("v")
+    ranked = placed.join(parts, ["key", "part"]).select(
+        "key", "v", "n", "c", (F.col("before") + F.sum("c").over(inside)).alias("last"))
+    wanted = F.array(*[1 + F.floor((F.col("n") - 1) * p) + i for p in probs for i in (0, 1)])
+    hit = F.filter(wanted, lambda r: (r > F.col("last") - F.col("c")) & (r <= F.col("last")))
+    values: dict = {}
+    for key, v, n, ranks in ranked.select("key", "v", "n", hit.alias("ranks")).where(F.size("ranks") > 0).collect():
+        values.setdefault(key, (n, {}))[1].update(dict.fromkeys(ranks, v))
     out = {}
-    for key, (n, _, _) in stats.items():
-        qs = []
+    for key, (n, at) in values.items():
+        quantiles = []
         for p in probs:
-            pos = 1 + (n - 1) * p
-            k = math.floor(pos)
-            a = targets[(key, k)][3]
-            b = targets[(key, min(n, k + 1))][3]
-            qs.append(a + (pos - k) * (b - a))
-        out[key] = (n, qs)
+            position = 1 + (n - 1) * p
+            low = math.floor(position)
+            quantiles.append(at[low] + (position - low) * (at[min(n, low + 1)] - at[low]))
+        out[key] = (n, quantiles)
     return out

@@ -184,7 +184,7 @@ def season_feature_build(spark: SparkSession, data_dir: str, first_year: int | N
     feed = seasons(f.fixture_feed(), first_year, last_year)
     raw = seasons(f.player_match_stats(), first_year, last_year)
     aliases, venues = f.team_aliases(), f.venues()
-    rng = dict(replace_partitions=True, first_year=first_year, last_year=last_year)
+    rng = dict(first_year=first_year, last_year=last_year)
 
     def path(name):
         return table_path(spark, data_dir, f"build/{name}")

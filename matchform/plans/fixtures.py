@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
-from matchform.operators.dedup import bounded_broadcast, latest_per_key
+from matchform.operators.dedup import latest_per_key
 from matchform.sources.readers import Feeds
 from matchform.sources.schemas import FIXTURE_COLUMNS
 from matchform.sources.storage import store_and_reload, table_path, write_table
@@ -36,11 +36,8 @@ def played(current: DataFrame) -> DataFrame:
 
 
 def venue_lookup(venues: DataFrame) -> DataFrame:
-    """``venue -> region`` as a join side, broadcast when its size allows."""
-    return bounded_broadcast(
-        venues.select(F.col("venue").alias("_venue"), F.col("region").alias("region"))
-        .dropDuplicates(["_venue"])
-    )
+    """``venue -> region`` as a join side."""
+    return venues.select(F.col("venue").alias("_venue"), F.col("region").alias("region")).dropDuplicates(["_venue"])
 
 
 def with_region(df: DataFrame, venues: DataFrame, venue_col: str = "venue") -> DataFrame:
@@ -111,7 +108,7 @@ INVALID_REASONS = (
 
 def invalid_fixture_rows(current: DataFrame, venues: DataFrame) -> DataFrame:
     """One row per (match, failed check) of the current fixture; passing matches give nothing."""
-    lk = bounded_broadcast(venues.select(F.col("venue").alias("_known")).distinct())
+    lk = venues.select(F.col("venue").alias("_known")).distinct()
     df = current.join(lk, current["venue"] == lk["_known"], "left")
     scores = ["hgoals", "hbehinds", "hscore", "agoals", "abehinds", "ascore"]
     any_null = F.greatest(*[F.col(c).isNull() for c in scores])

@@ -3,21 +3,20 @@
 The statistics feed is the largest table (one row per player per match).
 Every job here scans it once with column pruning, removes exact repeats
 with a hash aggregate that shuffles only the needed values plus a row
-digest, maps team names through the alias table with a size-checked
-broadcast join, and aggregates with partial (map-side) aggregation.
+digest, joins the alias table for team names, and aggregates with partial (map-side) aggregation.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
-from matchform.functions.metrics import BASIC_LEAVES, BY_LEAF, METRICS, MIXED_SUMMED
-from matchform.operators.dedup import bounded_broadcast, distinct_rows
+from matchform.functions.metrics import BASIC_LEAVES, BY_LEAF, METRICS, MIXED_SUMMED, Metric
+from matchform.operators.dedup import distinct_rows
 from matchform.sources.readers import Feeds
 from matchform.sources.storage import store_and_reload, table_path
 
@@ -87,7 +86,7 @@ def flatten_player_stats(raw: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AliasLookup:
-    """``(comp_id, alias) -> team`` as a join side, broadcast when its size allows."""
+    """``(comp_id, alias) -> team`` as a join side."""
 
     table: DataFrame
 
@@ -97,7 +96,7 @@ class AliasLookup:
             F.col("comp_id").alias("_a_comp"), F.col("alias").alias("_a_alias"),
             F.col("team").alias("_a_team"),
         ).dropDuplicates(["_a_comp", "_a_alias"])
-        return cls(bounded_broadcast(t))
+        return cls(t)
 
     def canonical(self, df: DataFrame, column: str, comp_col: str = "comp_id") -> DataFrame:
         """Replaces ``column`` by its team when it equals (exactly) an alias of the row's competition."""
@@ -137,20 +136,26 @@ def clean_player_stats(raw: DataFrame, aliases: DataFrame) -> DataFrame:
                      "player_id", "full_name", "position", "captain", "metrics")
 
 
-def player_rows(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+def metric_value(metric: Metric, value: Column) -> Column:
+    """The metric's value in its own type, with NaN turned into null."""
+    return C.nan_to_null(value) if metric.kind == "double" else value.cast("long")
+
+
+def player_rows(raw: DataFrame, aliases: DataFrame, leaves: Collection[str] = tuple(BY_LEAF)) -> DataFrame:
     """Distinct player rows with a side, keyed for team roll-ups, metrics as flat columns.
 
     Columns: ``comp_id, year, round, team`` (canonical), ``side``, then one
-    column per metric leaf with NaN turned into null.
+    column for each of the metrics ``leaves``, with NaN turned into null. The
+    other fields only tell repeats apart and are not carried through joins.
     """
     rows = distinct_rows(raw, {
         "comp_id": "comp_id", "year": "year", "round": "round.roundNumber",
         "team": "team.name", "side": "teamStatus",
-        **{f: f for f in METRIC_FIELDS},
+        **{m.leaf: m.path for m in METRICS if m.leaf in leaves},
     })
     rows = rows.where(F.col("side").isNotNull())
     rows = AliasLookup.of(aliases).canonical(rows, "team")
-    return rows.select(*TEAM_KEYS, *[C.nan_to_null(m.column()).alias(m.leaf) for m in METRICS])
+    return rows.select(*TEAM_KEYS, *[metric_value(m, F.col(m.leaf)).alias(m.leaf) for m in METRICS if m.leaf in leaves])
 
 
 # ---------------------------------------------------------------- roll-ups
@@ -179,7 +184,7 @@ def roll_up(rows: DataFrame, profile: Profile, keys: Sequence[str] = TEAM_KEYS)
 
 def team_totals(raw: DataFrame, aliases: DataFrame, profile: Profile = TOTALS) -> DataFrame:
     """Team roll-up per (comp_id, year, round, team, side) with flat metric columns."""
-    return roll_up(player_rows(raw, aliases), profile)
+    return roll_up(player_rows(raw, aliases, {leaf for leaf, _ in profile.values()}), profile)
 
 
 def team_totals_from_flat(flat: DataFrame, aliases: DataFrame, profile: Profile = TOTALS,
@@ -187,7 +192,7 @@ def team_totals_from_flat(flat: DataFrame, aliases: DataFrame, profile: Profile
     """Team roll-up from already distinct flattened rows (the landed player table)."""
     rows = flat.where(F.col("side").isNotNull())
     rows = AliasLookup.of(aliases).canonical(rows, "team")
-    rows = rows.select(*TEAM_KEYS, *[C.nan_to_null(F.col("metrics")[m.leaf]).alias(m.leaf)
+    rows = rows.select(*TEAM_KEYS, *[metric_value(m, F.col("metrics")[m.leaf]).alias(m.leaf)
                                      for m in METRICS])
     totals = roll_up(rows, profile)
     return as_metric_map(totals, list(profile), "totals", TEAM_KEYS) if as_map else totals

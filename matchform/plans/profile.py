@@ -144,10 +144,12 @@ def approx_metric_quartiles(raw: DataFrame, accuracy: int = 10_000) -> DataFrame
 
 def approx_distinct_players(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct players per season, with the exact match count."""
-    return raw.groupBy("comp_id", "year").agg(
-        F.approx_count_distinct(F.col("player.playerId"), rsd).alias("players"),
-        F.count_distinct("providerId").alias("matches"),
-    )
+    keys = ["comp_id", "year"]
+    players = raw.groupBy(*keys).agg(F.approx_count_distinct(F.col("player.playerId"), rsd).alias("players"))
+    # Counted apart, so that one sketch a season crosses the shuffle and not one a match.
+    matches = raw.select(*keys, "providerId").distinct().groupBy(*keys).agg(F.count("providerId").alias("matches"))
+    same = [players[k].eqNullSafe(matches[k]) for k in keys]
+    return players.join(matches, same).select(*[players[k] for k in keys], "players", "matches")
 
 
 # ---------------------------------------------------------------- jobs

@@ -92,9 +92,9 @@ def orphan_sides_report(feed: DataFrame, raw: DataFrame, aliases: DataFrame) ->
         F.struct(F.col("hteam").alias("team"), F.lit("home").alias("side")),
         F.struct(F.col("ateam").alias("team"), F.lit("away").alias("side")),
     ))).withColumn("source", F.lit("fixture"))
-    stats = distinct_rows(raw, {"comp_id": "comp_id", "year": "year", "round": "round.roundNumber",
-                                "team": "team.name", "side": "teamStatus"})
-    stats = stats.where(F.col("side").isNotNull())
+    stats = raw.where(F.col("teamStatus").isNotNull()).select(
+        "comp_id", "year", F.col("round.roundNumber").alias("round"), F.col("team.name").alias("team"),
+        F.col("teamStatus").alias("side")).distinct()
     stats_sides = P.AliasLookup.of(aliases).canonical(stats, "team").select(
         *P.TEAM_KEYS, F.lit("stats").alias("source"))
     both = fixture_sides.select(*P.TEAM_KEYS, "source").unionByName(stats_sides)
@@ -114,7 +114,8 @@ def results_fixture_reconciliation(results: DataFrame, feed: DataFrame,
         F.col("providerId").alias("provider_id"), F.col("_m.id").alias("id"),
         "home_points", "away_points", F.col("_m.hscore").alias("hscore"),
         F.col("_m.ascore").alias("ascore"),
-        F.when(F.col("_m.id").isNotNull(),
+        F.when(F.col("home_points").isNotNull() & F.col("away_points").isNotNull()
+               & F.col("_m.hscore").isNotNull() & F.col("_m.ascore").isNotNull(),
                (F.col("home_points") == F.col("_m.hscore"))
                & (F.col("away_points") == F.col("_m.ascore"))).alias("agree"),
     )
@@ -208,7 +209,8 @@ m AS (
     AND c.round = r."round" AND c.hteam = r.canon
   QUALIFY row_number() OVER (PARTITION BY r.providerId ORDER BY c.id NULLS LAST) = 1)
 SELECT providerId AS provider_id, id, home_points, away_points, hscore, ascore,
-  CASE WHEN id IS NOT NULL THEN home_points = hscore AND away_points = ascore END AS agree
+  CASE WHEN home_points IS NOT NULL AND away_points IS NOT NULL AND hscore IS NOT NULL AND ascore IS NOT NULL
+    THEN home_points = hscore AND away_points = ascore END AS agree
 FROM m
 """
 

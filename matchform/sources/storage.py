@@ -18,6 +18,7 @@ import hashlib
 import os
 import re
 import uuid
+from collections.abc import Collection
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -79,12 +80,46 @@ def write_table(
     """Write ``df`` as Parquet, partitioned, replacing the table or only its touched partitions."""
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Each season is written by few tasks, and a large one by several.
+        df = df.hint("rebalance", *partition_by)
+        writer = df.write.mode("overwrite").partitionBy(*partition_by)
     if replace_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
+def clear_partitions(spark: SparkSession, path: str, column: str, values: Collection[int]) -> None:
+    """Empties the partitions ``column=value`` of a stored table; absent ones are left alone."""
+    if not values:
+        return
+    name = f"clear_{uuid.uuid4().hex}"
+    stored = spark.read.parquet(path)
+    columns = ", ".join(f"`{c}`" for c in stored.columns if c != column)
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    spark.createDataFrame([], stored.schema).createOrReplaceTempView(f"{name}_rows")
+    try:
+        for value in values:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {int(value)}) SELECT {columns} FROM {name}_rows")
+    finally:
+        spark.catalog.dropTempView(f"{name}_rows")
+        spark.sql(f"DROP TABLE {name}")            # the table's files stay: its location was given
+
+
+def replace_seasons(df: DataFrame, path: str, first_year: int | None, last_year: int | None) -> None:
+    """Makes ``df`` the stored rows of the seasons in range; without a range, of the whole table.
+
+    Seasons of the range without rows in ``df`` end up empty.
+    """
+    if first_year is None and last_year is None:
+        write_table(df, path)
+        return
+    write_table(df, path, replace_partitions=True)
+    years = lambda table: {r[0] for r in table.select("year").distinct().collect()}
+    stored = df.sparkSession.read.parquet(path).where(
+        F.col("year").between(first_year if first_year is not None else -9999, last_year if last_year is not None else 9999))
+    clear_partitions(df.sparkSession, path, "year", sorted(years(stored) - years(df)))
+
+
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
     """Read a stored table back, with the column order and types of ``like``."""
     if like is None:
@@ -95,13 +130,11 @@ def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) ->
 def store_and_reload(
     df: DataFrame,
     path: str,
-    partition_by: tuple[str, ...] = ("year",),
-    replace_partitions: bool = False,
     first_year: int | None = None,
     last_year: int | None = None,
 ) -> DataFrame:
-    """Write ``df`` and return the stored rows, which cuts the lineage for later stages."""
-    write_table(df, path, partition_by, replace_partitions)
+    """Store ``df`` by season and return the stored rows, which cuts the lineage for later stages."""
+    replace_seasons(df, path, first_year, last_year)
     out = read_table(df.sparkSession, path, df)
     if first_year is not None:
         out = out.where(F.col("year") >= first_year)

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from matchform.operators.dedup import latest_per_key, row_fingerprint
 from matchform.sources.readers import feed_path
-from matchform.sources.storage import checkpointed, write_table
+from matchform.sources.storage import checkpointed, clear_partitions, write_table
 
 
 def read_feed_stream(spark: SparkSession, data_dir: str, feed: str, schema: T.StructType,
@@ -92,6 +92,7 @@ def merge_latest(batch: DataFrame, target: str, key: str = "id", order_by: str =
     affected = current.where(F.col(part).isin(years)).select(*batch.columns)
     merged = checkpointed(latest_per_key(affected.unionByName(latest), [key], order_by))
     write_table(merged, target, tuple(partition_by), replace_partitions=True)
+    clear_partitions(spark, target, part, sorted(set(years) - set(distinct_values(merged, part))))
     return years
 
 
@@ -116,7 +117,9 @@ def recompute_seasons(source: DataFrame, years: list, build: Callable[[DataFrame
     """Rebuilds the seasons ``years`` of ``target`` from all stored source rows of those seasons."""
     if not years:
         return
-    part = source.where(F.col("year").isin(years))
-    write_table(build(part), target, tuple(partition_by), replace_partitions=True)
+    built = checkpointed(build(source.where(F.col("year").isin(years))))
+    write_table(built, target, tuple(partition_by), replace_partitions=True)
+    if tuple(partition_by) == ("year",):
+        clear_partitions(source.sparkSession, target, "year", sorted(set(years) - set(distinct_values(built, "year"))))
 
 

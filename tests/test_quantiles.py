@@ -9,13 +9,13 @@ from matchform.operators.quantiles import exact_quantiles
 from matchform.plans import profile
 
 
-def test_exact_quantiles_match_numpy_with_narrowing(spark):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(5)
     a = rng.normal(size=3000)
     b = rng.integers(0, 7, size=2000).astype(float)          # heavy ties
     rows = [("a", float(x)) for x in a] + [("b", float(x)) for x in b] + [("c", 4.0)]
     long = spark.createDataFrame(rows, "key string, v double")
-    got = exact_quantiles(long, [0.25, 0.5, 0.75], buckets=8, collect_limit=50)
+    got = exact_quantiles(long, [0.25, 0.5, 0.75])
     for key, vals in (("a", a), ("b", b), ("c", np.array([4.0]))):
         n, qs = got[key]
         assert n == len(vals)
