@@ -70,22 +70,29 @@ def frequent_tokens(counts: DataFrame, most: int = FREQUENT) -> dict[str, int]:
 
 
 class Vocabulary:
-    """Counts of frequent tokens and the class of each; ``rare`` is the class of all other tokens."""
+    """Frequent tokens, numbered from the most frequent one on.
+
+    The first ones have a class each, with the same number; ``rare`` is the class of all other tokens.
+    """
 
     def __init__(self, counts: dict[str, int], n: int, distinct: int, classes: int = CLASSES):
-        self.counts = counts
+        self.numbers = {t: i for i, t in enumerate(counts)}
+        self.counts = np.array([*counts.values(), 0])           # the last one is for other tokens
         self.n, self.distinct = n, distinct
-        own = list(counts)[:classes]
-        self.classes = {t: i for i, t in enumerate(own)}
-        self.rare, self.start = len(own), len(own) + 1
-        in_classes = [counts[t] for t in own]
-        self.rare_total = n - sum(in_classes) + 0.5 * (distinct - len(own) + 1)
-        self.shares = np.array([*in_classes, self.rare_total]) / (sum(in_classes) + self.rare_total)
-
-    def context(self, found: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token the class before it, the one before that, and its own."""
-        get, rare = self.classes.get, self.rare
-        padded = np.array([self.start, self.start, *[get(t, rare) for t in found]])
+        self.rare = min(classes, len(counts))
+        self.start = self.rare + 1
+        in_classes = self.counts[:self.rare]
+        self.rare_total = float(n - in_classes.sum() + 0.5 * (distinct - self.rare + 1))
+        self.shares = np.array([*in_classes, self.rare_total]) / (in_classes.sum() + self.rare_total)
+
+    def number(self, found: list[str]) -> np.ndarray:
+        """The number of each token; tokens that aren't frequent have the one after the last."""
+        get, other = self.numbers.get, len(self.numbers)
+        return np.fromiter((get(t, other) for t in found), dtype=np.int64, count=len(found))
+
+    def context(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token of a text the class before it, the one before that, and its own."""
+        padded = np.concatenate([[self.start, self.start], np.minimum(numbers, self.rare)])
         return padded[1:-1], padded[:-2], padded[2:]
 
 
@@ -98,7 +105,7 @@ def fit(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
         model, memory, seen = start.unflat(start.flat().copy()), {}, 0
         for batch in batches:
             for part in in_batches(batch, 256):
-                sides = [np.concatenate(x) for x in zip(*[shared.value.context(tokens(t)) for t in part["text"]])]
+                sides = [np.concatenate(x) for x in zip(*[shared.value.context(shared.value.number(tokens(t))) for t in part["text"]])]
                 model.train(*sides, shared.value.shares, memory, seen)
                 seen += len(sides[0])
         if seen:
@@ -125,17 +132,18 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary, near, far, total = shared.value
-        known, classes = vocabulary.counts.get, vocabulary.classes
-        log_count = {t: math.log10(c + 0.5) for t, c in vocabulary.counts.items()}
+        other = len(vocabulary.numbers)
+        log_count = np.where(np.arange(other + 1) < other, np.log10(vocabulary.counts + 0.5), 0)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             out = []
             for text in batch["text"]:
                 found = tokens(text)
-                one, two, own = vocabulary.context(found)
+                numbers = vocabulary.number(found)
+                one, two, own = vocabulary.context(numbers)
                 bilinear = (near[one, own] + far[two, own] - total[one, two]).sum() / math.log(10)
-                logs = np.array([log_count.get(t, 0.0) for t in found])
-                others = [t for t in found if t not in log_count]
+                logs = log_count[numbers]
+                others = [found[i] for i in np.flatnonzero(numbers == other).tolist()]
                 rare = own == vocabulary.rare
                 out.append((row, len(found), len(found) - len(others), logs.sum(), logs[rare].sum() + bilinear, int(rare.sum()), others))
                 row += 1

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-WIDTH = 16
-NOISE = 32             # words drawn for each batch
+WIDTH = 8
+NOISE = 48             # words drawn for each batch
 BATCH = 4096
 RATE = 0.1
 
