@@ -58,15 +58,11 @@ def merge_pairs(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[s
         symbols[i] += symbols[j]
         symbols[j] = None
         after[i] = end = after[j]
-        changed = []
+        changed = [(j, NO_PAIR)] if j < leaves else []
+        r = None
         if end < n:
             before[end] = i
-            changed.append((j, NO_PAIR))
             r = rank((symbols[i], symbols[end]))
-        else:
-            if j < leaves:
-                changed.append((j, NO_PAIR))
-            r = None
         changed.append((i, NO_PAIR if r is None else r * n + i))
         h = before[i]
         if h >= 0:
@@ -85,6 +81,20 @@ def merge_pairs(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[s
     return [s for s in symbols if s is not None]
 
 
+class _Pieces(dict):
+    """Encoded pieces, worked out when first asked for; the first ones to come are remembered."""
+
+    def __init__(self, tokenizer: WordBpe):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, piece: str) -> tuple[bytes, str]:
+        found = self.tokenizer.encode_piece(piece)
+        if len(piece) <= MEMO_LETTERS and len(self) < MEMO_PIECES:
+            self[piece] = found
+        return found
+
+
 class WordBpe:
     """Encoder and decoder for a vocabulary file with word ends (lower case, white space dropped)."""
 
@@ -96,7 +106,14 @@ class WordBpe:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.tokens = {i: t for t, i in (self.vocab | self.special).items()}
         self.letters = byte_letters()
-        self._memo: dict[str, tuple[bytes, str]] = {}
+        self._pieces = _Pieces(self)
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "_pieces"}
+
+    def __setstate__(self, state: dict) -> None:
+        self.__dict__.update(state)
+        self._pieces = _Pieces(self)
 
     def encode_word(self, word: str) -> list[int]:
         letters = [self.letters[b] for b in word.encode("utf-8", "replace")]
@@ -106,15 +123,10 @@ class WordBpe:
     def decode(self, ids: list[int]) -> str:
         return " ".join(self.tokens[i] for i in ids)
 
-    def _piece(self, piece: str) -> tuple[bytes, str]:
-        """Ids and decoded text of a piece without white space; frequent pieces are remembered."""
-        found = self._memo.get(piece)
-        if found is None:
-            ids = [i for word in WORDS.findall(piece) for i in self.encode_word(word)]
-            found = struct.pack(f"<{len(ids)}I", *ids), self.decode(ids)
-            if len(piece) <= MEMO_LETTERS and len(self._memo) < MEMO_PIECES:
-                self._memo[piece] = found
-        return found
+    def encode_piece(self, piece: str) -> tuple[bytes, str]:
+        """Packed ids and decoded text of a piece without white space."""
+        ids = [i for word in WORDS.findall(piece) for i in self.encode_word(word)]
+        return struct.pack(f"<{len(ids)}I", *ids), self.decode(ids)
 
     def encode(self, text: str | None) -> tuple[bytes, str]:
         """The ids of ``text``, packed as little-endian 32-bit integers, and the text they decode to.
@@ -128,7 +140,7 @@ class WordBpe:
                 found.append((struct.pack("<I", self.special[part]), part))
             elif part:
                 lower = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                found += map(self._piece, SPACE.split(lower) if CONTROLS.search(lower) else lower.split())
+                found += map(self._pieces.__getitem__, SPACE.split(lower) if CONTROLS.search(lower) else lower.split())
         return b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[1]])
 
 
