@@ -14,7 +14,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 
 START, END = "\x02", "\x03"
-MEMO_GRAMS = 500_000
+MEMO_GRAMS = 400_000
 
 
 def letter_grams(word: str, order: int) -> list[str]:
@@ -73,6 +73,21 @@ class ClassModels:
         return found
 
 
+class Ratios(dict):
+    """For each word its letters and the sum of their log-ratios; the first words to come are remembered."""
+
+    def __init__(self, models: ClassModels):
+        super().__init__()
+        self.models = models
+
+    def __missing__(self, word: str) -> tuple[int, float]:
+        grams = letter_grams(word, self.models.order)
+        found = len(grams), sum(map(self.models.log_ratio, grams))
+        if len(word) <= 40 and len(self) < MEMO_GRAMS:
+            self[word] = found
+        return found
+
+
 def count_grams(words: Iterable[tuple[str, int]], order: int) -> Counter:
     """Counts of letter windows over ``(word, times)`` pairs."""
     out: Counter = Counter()

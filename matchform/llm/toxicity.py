@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm.kneser_ney import ClassModels, count_grams, letter_grams
+from matchform.llm.kneser_ney import ClassModels, Ratios, count_grams
 from matchform.llm.tables import fold, in_batches, read
 
 LETTERS = re.compile(r"[^\W\d_]+")
@@ -28,29 +28,26 @@ ORDER = 4
 TRAINING_ROWS = 6000
 
 
-def measures(text: str | None, models: ClassModels) -> tuple[float, float, float]:
+def measures(text: str | None, ratios: Ratios) -> tuple[float, float, float]:
     """Log-likelihood difference per letter of the whole text, the greatest one of an expression,
     and the sum of clear differences per expression."""
-    total = letters = 0
-    worst = clear = 0.0
-    words = LETTERS.findall((text or "").lower())
-    for word in words:
-        grams = letter_grams(word, ORDER)
-        value = sum(map(models.log_ratio, grams))
-        total += value
-        letters += len(grams)
-        if value > 2:
-            clear += value
-            worst = max(worst, value)
-    return total / max(1, letters), worst, clear / max(1, len(words)) ** 0.5
+    found = list(map(ratios.__getitem__, LETTERS.findall((text or "").lower())))
+    if not found:
+        return 0.0, 0.0, 0.0
+    letters, values = zip(*found)
+    clear = [v for v in values if v > 2]
+    return sum(values) / sum(letters), max(clear, default=0.0), sum(clear) / len(found) ** 0.5
 
 
 class ToxicityModel:
     def __init__(self, models: ClassModels, weights: np.ndarray, scale: np.ndarray):
         self.models, self.weights, self.scale = models, weights, scale
+        self.ratios: Ratios | None = None          # filled where texts are scored
 
     def score(self, texts: pd.Series) -> pd.Series:
-        x = np.array([measures(t, self.models) for t in texts], dtype=float).reshape(-1, 3)
+        if self.ratios is None:
+            self.ratios = Ratios(self.models)
+        x = np.array([measures(t, self.ratios) for t in texts], dtype=float).reshape(-1, 3)
         z = np.c_[x / self.scale, np.ones(len(x))] @ self.weights
         return pd.Series(1 / (1 + np.exp(-np.clip(z, -50, 50))))
 
@@ -101,7 +98,8 @@ def train(docs: DataFrame, labels: DataFrame, rows_per_class: int = TRAINING_ROW
 
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:
-        return pd.Series([list(measures(t, shared.value)) for t in texts])
+        ratios = Ratios(shared.value)
+        return pd.Series([list(measures(t, ratios)) for t in texts])
 
     held = sample.where(part == 0).select("toxic", measured("text")).collect()
     if len({r[0] for r in held}) < 2:
