@@ -18,7 +18,8 @@ import hashlib
 import os
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -88,21 +89,14 @@ def write_table(
     writer.parquet(path)
 
 
-def clear_partitions(spark: SparkSession, path: str, column: str, values: Collection[int]) -> None:
-    """Empties the partitions ``column=value`` of a stored table; absent ones are left alone."""
+def clear_partitions(spark: SparkSession, path: str, column: str, values: Collection[int | None]) -> None:
+    """Empties the partitions ``column=value`` of a stored table."""
     if not values:
         return
-    name = f"clear_{uuid.uuid4().hex}"
-    stored = spark.read.parquet(path)
-    columns = ", ".join(f"`{c}`" for c in stored.columns if c != column)
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    spark.createDataFrame([], stored.schema).createOrReplaceTempView(f"{name}_rows")
-    try:
-        for value in values:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {int(value)}) SELECT {columns} FROM {name}_rows")
-    finally:
-        spark.catalog.dropTempView(f"{name}_rows")
-        spark.sql(f"DROP TABLE {name}")            # the table's files stay: its location was given
+    nothing = spark.createDataFrame([], spark.read.parquet(path).drop(column).schema)
+    for value in values:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value    # Spark's folder for nulls
+        nothing.write.mode("overwrite").parquet(f"{path}/{column}={folder}")
 
 
 def replace_seasons(df: DataFrame, path: str, first_year: int | None, last_year: int | None) -> None:
@@ -117,7 +111,7 @@ def replace_seasons(df: DataFrame, path: str, first_year: int | None, last_year:
     years = lambda table: {r[0] for r in table.select("year").distinct().collect()}
     stored = df.sparkSession.read.parquet(path).where(
         F.col("year").between(first_year if first_year is not None else -9999, last_year if last_year is not None else 9999))
-    clear_partitions(df.sparkSession, path, "year", sorted(years(stored) - years(df)))
+    clear_partitions(df.sparkSession, path, "year", years(stored) - years(df))
 
 
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
@@ -151,11 +145,25 @@ def checkpointed(df: DataFrame) -> DataFrame:
     and a lost executor costs a re-read. The table is removed when the
     Python process ends.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
+    path = _temporary_path(df.sparkSession)
     df.write.parquet(path)
-    atexit.register(_remove, spark.sparkContext._jvm, path)
-    return spark.read.schema(df.schema).parquet(path)
+    atexit.register(_remove, df.sparkSession.sparkContext._jvm, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` written once, as by ``checkpointed``, and removed at the end of the ``with`` block."""
+    path = _temporary_path(df.sparkSession)
+    try:
+        df.write.parquet(path)
+        yield df.sparkSession.read.schema(df.schema).parquet(path)
+    finally:
+        _remove(df.sparkSession.sparkContext._jvm, path)
+
+
+def _temporary_path(spark: SparkSession) -> str:
+    return f"{checkpoint_root(spark)}/tables/{uuid.uuid4().hex}"
 
 
 def _remove(jvm, path: str) -> None:

@@ -6,29 +6,33 @@ batch replayed after a failure (Spark re-runs the last uncommitted batch on
 restart from its checkpoint) leaves the stored tables exactly as one run
 would. Two steps cover the jobs:
 
-* ``merge_latest`` keeps one row per key, the version with the greatest
-  timestamp; a stale or repeated version changes nothing.
 * ``land_distinct`` appends only rows not already stored, compared by a
-  SHA-256 digest of the whole row, so a repeat in the same or any later
+  SHA-256 digest stored beside each row, so a repeat in the same or any later
   batch is stored once.
+* ``merge_latest`` lands every version that way and derives from them the
+  table with one row per key, the version with the greatest timestamp.
 
-Tables are partitioned by season, and a batch rewrites only the partitions
-it touches (dynamic partition overwrite).
+Only appended tables are a source of later batches. Derived tables are
+rewritten partition by partition (dynamic partition overwrite), for the
+seasons that a batch touches. A stop in the middle of such a rewrite loses
+nothing: the batch runs again and rebuilds those seasons from the landed rows.
 """
 
 from __future__ import annotations
 
 import posixpath
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchform.operators.dedup import latest_per_key, row_fingerprint
 from matchform.sources.readers import feed_path
-from matchform.sources.storage import checkpointed, clear_partitions, write_table
+from matchform.sources.storage import clear_partitions, temporary_table, write_table
 
 
 def read_feed_stream(spark: SparkSession, data_dir: str, feed: str, schema: T.StructType,
@@ -71,55 +75,70 @@ def distinct_values(df: DataFrame, column: str) -> list:
     return [r[0] for r in df.select(column).distinct().collect()]
 
 
+def one_of(column: str, values: list) -> Column:
+    """Whether the column holds one of the values; a null among them matches nulls."""
+    found = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))
+    return found | F.col(column).isNull() if None in values else found
+
+
+def matching(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``df`` whose keys occur in ``groups``; null keys equal each other."""
+    wanted = groups.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return df.join(wanted, same, "left_semi")
+
+
+def land_distinct(rows: DataFrame, target: str, partition_col: str = "year") -> None:
+    """Appends the rows of ``rows`` that are not stored yet, with their digest as ``_digest``."""
+    fresh = rows.withColumn("_digest", row_fingerprint(rows)).dropDuplicates(["_digest"])
+    current = stored(rows.sparkSession, target, fresh.schema)
+    if current is not None:
+        have = current.where(one_of(partition_col, distinct_values(rows, partition_col)))
+        fresh = fresh.join(have.select("_digest"), "_digest", "left_anti")
+    fresh.write.mode("append").partitionBy(partition_col).parquet(target)
+
+
+def versions_path(target: str) -> str:
+    """Where ``merge_latest`` lands the versions behind ``target``."""
+    return f"{target.rstrip('/')}_versions"
+
+
 def merge_latest(batch: DataFrame, target: str, key: str = "id", order_by: str = "updated",
-                 partition_by: Sequence[str] = ("year",)) -> list:
+                 partition_col: str = "year") -> list:
     """Upserts the batch into ``target``: per key, the row with the greatest ``order_by`` wins.
 
-    Only the partitions holding the batch's seasons, or holding a stored
-    version of one of its keys, are read and rewritten. Returns the list of
-    partition values rewritten.
+    Rewrites the partitions that hold, or once held, a version of one of the
+    batch's keys, and returns their values.
     """
     spark = batch.sparkSession
-    latest = latest_per_key(batch, [key], order_by)
-    current = stored(spark, target, batch.schema)
-    part = partition_by[0]
-    if current is None:
-        years = distinct_values(latest, part)
-        write_table(latest, target, tuple(partition_by), replace_partitions=True)
-        return years
-    holders = current.select(key, part).join(latest.select(key), key, "left_semi")
-    years = sorted(set(distinct_values(latest, part)) | set(distinct_values(holders, part)))
-    affected = current.where(F.col(part).isin(years)).select(*batch.columns)
-    merged = checkpointed(latest_per_key(affected.unionByName(latest), [key], order_by))
-    write_table(merged, target, tuple(partition_by), replace_partitions=True)
-    clear_partitions(spark, target, part, sorted(set(years) - set(distinct_values(merged, part))))
-    return years
-
-
-def land_distinct(rows: DataFrame, target: str, partition_col: str = "year") -> list:
-    """Appends the rows of ``rows`` not stored yet (whole-row digest); returns touched seasons."""
-    spark = rows.sparkSession
-    digest = row_fingerprint(rows).alias("_digest")
-    fresh = rows.select("*", digest).dropDuplicates(["_digest"])
-    years = distinct_values(fresh, partition_col)
-    current = stored(spark, target, rows.schema)
-    if current is not None and years:
-        have = current.where(F.col(partition_col).isin(years)).select(
-            *rows.columns).select(partition_col, row_fingerprint(rows).alias("_digest"))
-        fresh = fresh.join(have, [partition_col, "_digest"], "left_anti")
-    out = checkpointed(fresh.drop("_digest"))
-    out.write.mode("append").partitionBy(partition_col).parquet(target)
-    return years
-
-
-def recompute_seasons(source: DataFrame, years: list, build: Callable[[DataFrame], DataFrame],
-                      target: str, partition_by: Sequence[str] = ("year", "comp_id")) -> None:
-    """Rebuilds the seasons ``years`` of ``target`` from all stored source rows of those seasons."""
-    if not years:
-        return
-    built = checkpointed(build(source.where(F.col("year").isin(years))))
-    write_table(built, target, tuple(partition_by), replace_partitions=True)
-    if tuple(partition_by) == ("year",):
-        clear_partitions(source.sparkSession, target, "year", sorted(set(years) - set(distinct_values(built, "year"))))
+    land_distinct(batch, versions_path(target), partition_col)
+    versions = spark.read.schema(batch.schema).parquet(versions_path(target)).select(*batch.columns)
+    touched = distinct_values(matching(versions, batch, [key]), partition_col)
+    in_touched = one_of(partition_col, touched)
+    latest = latest_per_key(matching(versions, versions.where(in_touched), [key]), [key], order_by)
+    _replace_partitions(latest.where(in_touched), target, partition_col, touched)
+    return touched
+
+
+def recompute_years(source: DataFrame, years: list, build: Callable[[DataFrame], DataFrame],
+                    target: str) -> None:
+    """Rebuilds the years ``years`` of ``target`` from the source rows of those years."""
+    _replace_partitions(build(source.where(one_of("year", years))), target, "year", years)
+
+
+def recompute_seasons(source: DataFrame, arrived: DataFrame, build: Callable[[DataFrame], DataFrame],
+                      target: str) -> None:
+    """Rebuilds the competition seasons of the ``arrived`` rows from all their source rows.
+
+    ``target`` is partitioned by year and competition; other seasons' files stay as they are.
+    """
+    source = source.where(one_of("year", distinct_values(arrived, "year")))
+    built = build(matching(source, arrived, ["year", "comp_id"]))
+    write_table(built, target, ("year", "comp_id"), replace_partitions=True)
 
 
+def _replace_partitions(rows: DataFrame, target: str, column: str, values: list) -> None:
+    """Makes ``rows`` the content of the partitions ``values``; those without rows end up empty."""
+    with temporary_table(rows) as built:
+        write_table(built, target, (column,), replace_partitions=True)
+        clear_partitions(rows.sparkSession, target, column, set(values) - set(distinct_values(built, column)))

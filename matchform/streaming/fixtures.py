@@ -3,7 +3,7 @@
 The fixture feed arrives as versions of matches, late and repeated. Both
 jobs keep the current version per match id in a season-partitioned table
 (``merge_latest``); the standings job then rebuilds the standings of every
-season touched by the batch from that table, so a corrected score replaces
+year touched by the batch from that table, so a corrected score replaces
 the earlier version's contribution.
 """
 
@@ -15,7 +15,7 @@ from matchform.plans.standings import season_ladder
 from matchform.sources import schemas
 from matchform.sources.storage import read_table, stream_checkpoint, table_path
 from matchform.streaming.common import (
-    merge_latest, read_feed_stream, recompute_seasons, run_until_caught_up,
+    merge_latest, read_feed_stream, recompute_years, run_until_caught_up,
 )
 
 LADDER_COLUMNS = ("comp_id", "year", "team", "played", "wins", "draws", "losses",
@@ -37,7 +37,7 @@ def live_ladder(spark: SparkSession, stream: DataFrame, current_table: str, ladd
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         years = merge_latest(batch, current_table)
         current = spark.read.schema(schemas.FIXTURE_FEED).parquet(current_table)
-        recompute_seasons(current, years, season_ladder, ladder_table, partition_by=("year",))
+        recompute_years(current, years, season_ladder, ladder_table)
 
     run_until_caught_up(stream, on_batch, checkpoint)
     like = season_ladder(spark.read.schema(schemas.FIXTURE_FEED).parquet(current_table)).select(

@@ -2,8 +2,8 @@
 
 Each batch is flattened and landed once (``land_distinct``: a row repeated
 in any batch is stored once). The totals and form jobs then rebuild only
-the seasons that received rows, from everything landed so far, and replace
-those season partitions of their table; other seasons stay untouched.
+the competition seasons that received rows, from everything landed so far, and replace
+those partitions of their table; other seasons stay untouched.
 Since form never crosses seasons, the result equals a batch run over the
 whole feed, whatever the batch split or arrival order.
 """
@@ -18,7 +18,7 @@ from matchform.sources import schemas
 from matchform.sources.readers import Feeds
 from matchform.sources.storage import read_table, stream_checkpoint, table_path
 from matchform.streaming.common import (
-    land_distinct, read_feed_stream, recompute_seasons, run_until_caught_up, stored,
+    land_distinct, read_feed_stream, recompute_seasons, run_until_caught_up,
 )
 
 
@@ -42,10 +42,9 @@ def _refresh(spark: SparkSession, stream: DataFrame, landed: str, target: str, c
     flat_schema = _flat_schema(spark)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        years = land_distinct(flatten_player_stats(batch), landed)
-        rows = stored(spark, landed, flat_schema)
-        if rows is not None:
-            recompute_seasons(rows, years, build, target)
+        arrived = flatten_player_stats(batch)
+        land_distinct(arrived, landed)
+        recompute_seasons(spark.read.schema(flat_schema).parquet(landed), arrived, build, target)
 
     run_until_caught_up(stream, on_batch, checkpoint)
 

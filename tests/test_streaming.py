@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from matchform.plans import fixtures, form, players, standings
 from matchform.sources import schemas
 from matchform.sources.readers import Feeds
-from matchform.sources.storage import stream_checkpoint
+from matchform.sources.storage import clear_partitions, stream_checkpoint
+from matchform.streaming import common
 from matchform.streaming import fixtures as SF
 from matchform.streaming import players as SP
 from matchform.streaming.common import read_feed_stream
+from tests.league import write_league
 
 
 def split_feed(spark, source_dir, feed, schema, out_dir, parts, with_repeats=False):
@@ -124,3 +127,59 @@ def test_form_refresh_equals_batch_form(spark, sf001, stream_dir):
         F.abs(F.col("ap")[F.col("e.key")] - F.col("bp")[F.col("e.key")]).alias("d_prev"))
     worst = diffs.agg(F.max("d_cum"), F.max("d_prev")).first()
     assert worst[0] < 1e-6 and worst[1] < 1e-6
+
+
+def test_a_stop_during_a_rewrite_loses_no_match(spark, sf001, stream_dir, monkeypatch):
+    split_feed(spark, sf001, "fixture_feed", schemas.FIXTURE_FEED, stream_dir, 2)
+    current, ladder = os.path.join(stream_dir, "current"), os.path.join(stream_dir, "ladder")
+    ckpt = stream_checkpoint(spark, ladder)
+
+    def run():
+        stream = read_feed_stream(spark, stream_dir, "fixture_feed", schemas.FIXTURE_FEED, 1)
+        return SF.live_ladder(spark, stream, current, ladder, ckpt)
+
+    def emptied_then_stopped(rows, path, *args, **kwargs):
+        clear_partitions(spark, path, "year", [2023, 2024])
+        raise OSError("stopped between removing the old files and adding the new ones")
+
+    land(stream_dir, "fixture_feed", [0])
+    run()
+    land(stream_dir, "fixture_feed", [1])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(common, "write_table", emptied_then_stopped)
+        run()
+    out = run()
+    feed = Feeds(spark, sf001).fixture_feed()
+    assert same_rows(out, standings.season_ladder(feed))
+    assert same_rows(spark.read.schema(schemas.FIXTURE_FEED).parquet(current), fixtures.current_fixture(feed))
+
+
+def test_new_rows_leave_other_competitions_files_alone(spark, scratch, stream_dir):
+    league = write_league(spark, os.path.join(scratch, "league_for_streams"))
+    rows = Feeds(spark, league).player_match_stats()
+    aliases = Feeds(spark, league).team_aliases()
+    landed, target = os.path.join(stream_dir, "rows"), os.path.join(stream_dir, "totals")
+
+    def arrive(comp_id):
+        batch = rows.withColumn("comp_id", F.lit(comp_id).cast("long"))
+        batch.coalesce(1).write.mode("append").parquet(os.path.join(stream_dir, "player_match_stats.parquet"))
+        out = SP.team_match_totals_stream(
+            spark, read_feed_stream(spark, stream_dir, "player_match_stats", schemas.PLAYER_MATCH_STATS),
+            aliases, landed, target, stream_checkpoint(spark, target))
+        return out, {f for f in out.inputFiles() if "comp_id=1/" in f}
+
+    _, before = arrive(1)
+    out, after = arrive(2)
+    assert before and after == before
+    assert {r["comp_id"]: r["count"] for r in out.groupBy("comp_id").count().collect()} == {1: 10, 2: 10}
+
+
+def test_matches_without_a_season_are_merged_too(spark, stream_dir):
+    target = os.path.join(stream_dir, "current")
+    rows = lambda *values: spark.createDataFrame(list(values), "id long, year int, updated int")
+    merged = lambda: sorted(map(tuple, spark.read.schema("id long, year int, updated int").parquet(target)
+                                .select("id", "year", "updated").collect()), key=str)
+    common.merge_latest(rows((1, None, 1), (None, 2020, 1), (2, 2020, 1)), target)
+    assert merged() == [(1, None, 1), (2, 2020, 1), (None, 2020, 1)]
+    common.merge_latest(rows((1, 2021, 2)), target)
+    assert merged() == [(1, 2021, 2), (2, 2020, 1), (None, 2020, 1)]
