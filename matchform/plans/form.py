@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from matchform.functions import columns as C
 from matchform.functions.metrics import METRIC_LEAVES
 from matchform.operators import windows as W
+from matchform.operators.selection import matching
 from matchform.plans import players as P
 from matchform.plans.fixtures import CLEAN_FIXTURE_COLUMNS, clean_fixtures, current_fixture
 from matchform.sources.readers import Feeds
@@ -159,7 +160,8 @@ def upcoming_match_features(feed: DataFrame, venues: DataFrame, raw: DataFrame,
                             aliases: DataFrame) -> DataFrame:
     current = current_fixture(feed)
     clean = clean_fixtures(current.where(F.col("complete") == 0), venues)
-    form = upcoming_form(P.team_totals(raw, aliases), clean)
+    in_play = matching(raw, clean, ["comp_id", "year"])      # other seasons never reach the roll-up
+    form = upcoming_form(P.team_totals(in_play, aliases), clean)
     ht = form.where(F.col("role") == "ht").select(
         "id", F.col("prev").alias("ht_prev"), F.col("cum").alias("ht_cum"))
     at = form.where(F.col("role") == "at").select(

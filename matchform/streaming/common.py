@@ -21,9 +21,7 @@ nothing: the batch runs again and rebuilds those seasons from the landed rows.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchform.operators.dedup import latest_per_key, row_fingerprint
+from matchform.operators.selection import matching
 from matchform.sources.readers import feed_path
 from matchform.sources.storage import clear_partitions, temporary_table, write_table
 
@@ -81,13 +80,6 @@ def one_of(column: str, values: list) -> Column:
     return found | F.col(column).isNull() if None in values else found
 
 
-def matching(df: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``df`` whose keys occur in ``groups``; null keys equal each other."""
-    wanted = groups.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
-    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    return df.join(wanted, same, "left_semi")
-
-
 def land_distinct(rows: DataFrame, target: str, partition_col: str = "year") -> None:
     """Appends the rows of ``rows`` that are not stored yet, with their digest as ``_digest``."""
     fresh = rows.withColumn("_digest", row_fingerprint(rows)).dropDuplicates(["_digest"])

@@ -1,6 +1,6 @@
-"""A small invented league, written as feed files, for hand-worked expectations.
+"""A small league, written as feed files, for hand-worked expectations.
 
-Every name, score and statistic here is made up for the tests.
+Grounds and teams carry real names; players, matches, scores and statistics are made up for the tests.
 """
 
 from __future__ import annotations
