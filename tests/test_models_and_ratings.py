@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from matchform.functions.metrics import METRICS
 from matchform.plans import models, ratings
 from matchform.plans.fixtures import current_fixture, played
 from matchform.sources.readers import Feeds
@@ -62,3 +63,17 @@ def test_ratings_solve_the_least_squares_problem(spark, data_root):
         assert mine.home_advantage.iloc[0] == pytest.approx(sol[0], abs=1e-6)
         assert mine.loc[teams, "rating"].to_numpy() == pytest.approx(sol[1:], abs=1e-6)
         assert abs(mine.rating.sum()) < 1e-6
+
+
+def test_form_correlation_matches_numpy(spark):
+    wins, home, away = [1, 0, 1, 1, 0], [9.0, 4.0, 7.0, 5.0, 6.0], [3.0, 5.0, 6.0, 5.0, 7.0]
+    names = [m.totals_name for m in METRICS]
+    cum = lambda value: {m.leaf: value if m.leaf == "goals" else 1.0 for m in METRICS}
+    rows = [(i, w, cum(h), cum(a)) for i, (w, h, a) in enumerate(zip(wins, home, away))]
+    rows += [(9, None, cum(50.0), cum(0.0)), (10, 1, None, cum(0.0))]          # neither row may count
+    schema = "id long, home_win int, ht_cum map<string,double>, at_cum map<string,double>"
+    got = {r["metric"]: (r["n"], r["correlation"])
+           for r in models.form_win_correlation(spark.createDataFrame(rows, schema)).collect()}
+    assert set(got) == set(names)
+    assert got["goals"] == (5, pytest.approx(np.corrcoef(np.subtract(home, away), wins)[0, 1]))
+    assert {v for k, v in got.items() if k != "goals"} == {(5, None)}
