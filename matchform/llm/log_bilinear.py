@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-WIDTH = 8
+WIDTH = 16
 NOISE = 48             # words drawn for each batch
 BATCH = 4096
 RATE = 0.1
