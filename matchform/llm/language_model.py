@@ -1,13 +1,14 @@
 """Log-probabilities of texts under a neural language model of the corpus.
 
-Every token of the training texts is counted. The most frequent words are
-classes of their own in a log-bilinear model and all others share one class;
-inside that class a word's smoothed count gives its probability, so that the
-probabilities of all words add up to one. Each task trains the model on its
-part of the corpus, and the average of these models is used.
-
-Counts of frequent words travel to every task. The other words of a text, which
-have no bound, are joined with the table of counts.
+Every token of the training texts is counted. The frequent words, whose number
+grows with the corpus, are the vocabulary of a log-bilinear model. The others,
+mostly too rare to learn anything about, share one entry; inside it a word's
+smoothed count gives its probability, so that the probabilities of all words add
+up to one. Each task trains the model on its part of the corpus, and the average
+of these models is used, in which a word counts as often as a task has seen it.
+
+The vocabulary travels to every task. The other words of a text, which have no
+bound, are joined with the table of counts.
 """
 
 from __future__ import annotations
@@ -22,16 +23,17 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm.log_bilinear import LogBilinear
+from matchform.llm.log_bilinear import FIRST_SLOPE, LogBilinear
 from matchform.llm.tables import fold, in_batches, read
 from matchform.sources.storage import checkpointed
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 END = ""                      # the token after the last word
-CLASSES = 400                 # words with a class of their own, at most
-FREQUENT = 100_000            # words whose counts every task holds, at most
+FREQUENT = 100_000            # words in the vocabulary, at most, unless the corpus is large:
+FREQUENT_BY_ROOT = 4          # then so many times the square root of its tokens
 FREQUENT_LENGTH = 64          # and their length in letters
 COUNTED_AT_ONCE = 400_000     # distinct words in a task's memory while it counts
+BLOCK = 64                    # rows of a model that travel together
 
 
 def tokens(text: str | None) -> list[str]:
@@ -70,50 +72,61 @@ def frequent_tokens(counts: DataFrame, most: int = FREQUENT) -> dict[str, int]:
 
 
 class Vocabulary:
-    """Frequent tokens, numbered from the most frequent one on.
+    """Frequent tokens, numbered from the most frequent one on; all others have the number after the last."""
 
-    The first ones have a class each, with the same number; ``rare`` is the class of all other tokens.
-    """
-
-    def __init__(self, counts: dict[str, int], n: int, distinct: int, classes: int = CLASSES):
+    def __init__(self, counts: dict[str, int], n: int, distinct: int):
         self.numbers = {t: i for i, t in enumerate(counts)}
         self.counts = np.array([*counts.values(), 0])           # the last one is for other tokens
-        self.n, self.distinct = n, distinct
-        self.rare = min(classes, len(counts))
-        self.start = self.rare + 1
-        in_classes = self.counts[:self.rare]
-        self.rare_total = float(n - in_classes.sum() + 0.5 * (distinct - self.rare + 1))
-        self.shares = np.array([*in_classes, self.rare_total]) / (in_classes.sum() + self.rare_total)
+        self.other, self.start = len(counts), len(counts) + 1
+        self.other_total = float(n - self.counts.sum() + 0.5 * (distinct - self.other + 1))
+        self.shares = np.array([*self.counts[:-1], self.other_total]) / (self.counts.sum() + self.other_total)
 
     def number(self, found: list[str]) -> np.ndarray:
-        """The number of each token; tokens that aren't frequent have the one after the last."""
-        get, other = self.numbers.get, len(self.numbers)
+        """The number of each token."""
+        get, other = self.numbers.get, self.other
         return np.fromiter((get(t, other) for t in found), dtype=np.int64, count=len(found))
 
-    def context(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token of a text the class before it, the one before that, and its own."""
-        padded = np.concatenate([[self.start, self.start], np.minimum(numbers, self.rare)])
-        return padded[1:-1], padded[:-2], padded[2:]
+    def context(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each token of numbered texts the one before it, the one before that, and itself."""
+        padded = [np.concatenate([[self.start, self.start], t]) for t in texts]
+        return tuple(np.concatenate([p[a:len(p) - 2 + a] for p in padded]) for a in (1, 0, 2))
 
 
 def fit(docs: DataFrame, vocabulary: Vocabulary) -> LogBilinear:
-    """The average of the models that the tasks train on their parts of ``docs``, by number of tokens."""
-    start = LogBilinear.start(vocabulary.shares)
+    """The average of the models that the tasks train on their parts of ``docs``.
+
+    A word's row counts as often as the task has seen the word, other rows by the task's tokens.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, memory, seen = start.unflat(start.flat().copy()), {}, 0
+        vocabulary = shared.value
+        model = LogBilinear(vocabulary.shares)
+        memory, seen = np.full_like(model.values, FIRST_SLOPE), np.zeros(len(model.values))
         for batch in batches:
             for part in in_batches(batch, 256):
-                sides = [np.concatenate(x) for x in zip(*[shared.value.context(shared.value.number(tokens(t))) for t in part["text"]])]
-                model.train(*sides, shared.value.shares, memory, seen)
-                seen += len(sides[0])
-        if seen:
-            yield pd.DataFrame({"at": np.arange(start.flat().size), "value": model.flat() * seen, "seen": seen})
+                one, two, word = vocabulary.context([vocabulary.number(tokens(t)) for t in part["text"]])
+                model.train(one, two, word, memory, int(seen[-1]))
+                seen += np.bincount(word, minlength=len(seen))
+                seen[vocabulary.start:] += len(word)
+        summed = np.column_stack([model.values * seen[:, None], seen])
+        blocks = [i for i in range(0, len(seen), BLOCK) if seen[i:i + BLOCK].any()]
+        yield from in_batches(pd.DataFrame({"at": blocks, "sums": [summed[i:i + BLOCK].tobytes() for i in blocks]}), 1000)
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for at, sums in zip(batch["at"], batch["sums"]):
+                total[at] = total.get(at, 0) + np.frombuffer(sums)
+        yield pd.DataFrame({"at": [*total], "sums": [t.tobytes() for t in total.values()]})
 
-    summed = docs.select("text").mapInPandas(run, "at int, value double, seen long").groupBy("at").agg(
-        (F.sum("value") / F.sum("seen")).alias("value")).orderBy("at").select("value").collect()
-    return start.unflat(np.array([r[0] for r in summed])) if summed else start
+    schema = "at int, sums binary"
+    model = LogBilinear(vocabulary.shares)
+    for at, sums in docs.select("text").mapInPandas(run, schema).repartition("at").mapInPandas(add, schema).collect():
+        rows = np.frombuffer(sums).reshape(-1, model.values.shape[1] + 1)
+        seen = rows[:, -1] > 0
+        model.values[at:at + len(rows)][seen] = rows[seen, :-1] / rows[seen, -1:]
+    return model
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -126,33 +139,30 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     counts = checkpointed(count_tokens(training))
     n, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    vocabulary = Vocabulary(frequent_tokens(counts), n, distinct)
+    vocabulary = Vocabulary(frequent_tokens(counts, max(FREQUENT, int(FREQUENT_BY_ROOT * math.sqrt(n)))), n, distinct)
     model = fit(training, vocabulary)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, *model.tables()))
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, model.values))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, near, far, total = shared.value
-        other = len(vocabulary.numbers)
+        vocabulary, values = shared.value
+        model, other = LogBilinear(vocabulary.shares, values), vocabulary.other
         log_count = np.where(np.arange(other + 1) < other, np.log10(vocabulary.counts + 0.5), 0)
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            out = []
-            for text in batch["text"]:
-                found = tokens(text)
-                numbers = vocabulary.number(found)
-                one, two, own = vocabulary.context(numbers)
-                bilinear = (near[one, own] + far[two, own] - total[one, two]).sum() / math.log(10)
-                logs = log_count[numbers]
-                others = [found[i] for i in np.flatnonzero(numbers == other).tolist()]
-                rare = own == vocabulary.rare
-                out.append((row, len(found), len(found) - len(others), logs.sum(), logs[rare].sum() + bilinear, int(rare.sum()), others))
-                row += 1
-            kept = batch.drop(columns="text").reset_index(drop=True)
-            yield pd.concat([kept, pd.DataFrame(out, columns=["_row", "_n", "_known", "_base", "_model", "_rare", "_others"])], axis=1)
+            for part in in_batches(batch, 256):
+                found = [tokens(t) for t in part["text"]]
+                numbers = [vocabulary.number(f) for f in found]
+                starts = np.cumsum([0, *map(len, found)])[:-1]
+                logs = np.add.reduceat(model.log_probabilities(*vocabulary.context(numbers)), starts) / math.log(10)
+                others = [[f[i] for i in np.flatnonzero(n == other).tolist()] for f, n in zip(found, numbers)]
+                yield part.drop(columns="text").assign(
+                    _row=np.arange(row, row + len(part)), _n=[*map(len, found)], _known=[len(f) - len(o) for f, o in zip(found, others)],
+                    _base=[log_count[n].sum() for n in numbers], _model=logs, _others=others)
+                row += len(part)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
     partial = checkpointed(docs.mapInPandas(run, schema + ", _row long, _n long, _known long, _base double, "
-                                            "_model double, _rare long, _others array<string>"))
+                                            "_model double, _others array<string>"))
     others = partial.select("_row", F.explode("_others").alias("token")).join(counts, "token", "left").groupBy("_row").agg(
         F.count("n").alias("_found"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.5)).alias("_logs"))
     logs, found = F.coalesce("_logs", F.lit(0.0)), F.coalesce("_found", F.lit(0))
@@ -160,7 +170,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         *[c for c in docs.columns if c != "text"], F.col("_n").alias("n_tokens"), (F.col("_known") + found).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("_base") + logs - F.col("_n") * math.log10(n + 0.5 * (distinct + 1))).alias("base_score"),
-        (F.col("_model") + logs - F.col("_rare") * math.log10(vocabulary.rare_total)).alias("score"))
+        (F.col("_model") + logs - F.size("_others") * math.log10(vocabulary.other_total)).alias("score"))
 
 
 def text_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
