@@ -21,9 +21,10 @@ KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
+# The keyword may stand anywhere in a name, as in DB_PASSWORD or AWS_SECRET_ACCESS_KEY.
 CONTEXT = re.compile(
-    r"""\b(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|login|credentials?|(?:api|access|private)[_-]?key)["']?"""
-    r"""\x20{0,4}(?:[:=]|is\b)\x20{0,4}["']?([^\s"'<>]+)""", re.A | re.I)
+    r"""(?<![\w-])(?=[\w-]*?(?:pass(?:word|wd|phrase|code)|pwd|secret|token|login|credential|(?:api|access|private)[_-]?key)"""
+    r"""|(?:[\w-]*[_-])?pass(?![^\W_]))[\w-]++["']?\x20{0,4}(?:[:=]|is\b)\x20{0,4}["']?([^\s"'<>]+)""", re.A | re.I)
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "login", "credential", "key")
 HARD_TO_GUESS = 10.0          # ten thousand million guesses
 
