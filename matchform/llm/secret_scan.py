@@ -38,7 +38,7 @@ def _assigned(text: str) -> list[Span]:
 def secret_spans(text: str | None) -> list[Span]:
     """``start, end, kind`` of every secret in ``text``, by start and then kind.
 
-    ``guess`` spans lie outside the others. A null text counts as empty.
+    A ``guess`` span may overlap others, but none of them covers it. A null text counts as empty.
     """
     text = text or ""
     lower = text.lower()
@@ -51,7 +51,7 @@ def secret_spans(text: str | None) -> list[Span]:
         known = list(spans)
         for m in CONTEXT.finditer(text):
             start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:!?)]}"))
-            if all(end <= a or start >= b for a, b, _ in known) and guess_cost(text[start:end]) >= HARD_TO_GUESS:
+            if not any(a <= start and end <= b for a, b, _ in known) and guess_cost(text[start:end]) >= HARD_TO_GUESS:
                 spans.append((start, end, "guess"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
