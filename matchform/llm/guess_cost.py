@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Iterable, Mapping
 
 # Words common in passwords, most common first; their position is the number of guesses.
 COMMON_WORDS = """password admin love welcome dragon monkey letmein master sunshine princess football shadow
@@ -25,8 +26,14 @@ LOOKALIKES = str.maketrans("01345789@$", "oieasbtgas")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?"
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 
-RANKS = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
-LONGEST = max(map(len, COMMON_WORDS))
+
+def ranks(words: Iterable[str] = ()) -> dict[str, int]:
+    """The rank of every common password word and, after those, of ``words``, most frequent first."""
+    return {w: i + 1 for i, w in enumerate(dict.fromkeys([*COMMON_WORDS, *words]))}
+
+
+RANKS = ranks()
+LONGEST = 24                   # letters of a word
 STEPS = {(a, b) for row in KEYBOARD_ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 LETTER = 1.0                   # a letter by brute force: ten guesses
 DATES = math.log10(365 * 120)
@@ -39,8 +46,8 @@ def _run(text: str, i: int, follows) -> int:
     return end
 
 
-def guess_cost(value: str) -> float:
-    """Base-10 logarithm of the guesses for ``value``; 0 for an empty one."""
+def guess_cost(value: str, ranks: Mapping[str, int] = RANKS) -> float:
+    """Base-10 logarithm of the guesses for ``value``, trying the words of ``ranks``; 0 for an empty one."""
     lower = value.lower()
     if len(lower) != len(value):               # letters that grow in lower case
         lower = value
@@ -49,9 +56,9 @@ def guess_cost(value: str) -> float:
     for i in range(len(value)):
         parts = [(i + 1, LETTER)]
         for end in range(i + 3, min(len(value), i + LONGEST) + 1):
-            rank = RANKS.get(lower[i:end]) or RANKS.get(plain[i:end])
+            rank = ranks.get(lower[i:end]) or ranks.get(plain[i:end])
             if rank:
-                variants = (lower[i:end] not in RANKS) + (value[i:end] != lower[i:end])
+                variants = (lower[i:end] not in ranks) + (value[i:end] != lower[i:end])
                 parts.append((end, math.log10(rank + 1) + variants * math.log10(2)))
         if i == 0 or lower[i] != lower[i - 1]:
             end = _run(lower, i, str.__eq__)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,13 +42,13 @@ def tokens(text: str | None) -> list[str]:
     return [*b" ".join(raw.split()).decode().split(" "), END] if raw.strip() else [END]
 
 
-def count_tokens(docs: DataFrame) -> DataFrame:
-    """``token, n`` over all texts of ``docs``."""
+def count_tokens(docs: DataFrame, split: Callable[[str | None], list[str]] = tokens) -> DataFrame:
+    """``token, n`` over all texts of ``docs``, cut by ``split``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update(tokens(text))
+                counts.update(split(text))
                 if len(counts) > COUNTED_AT_ONCE:
                     yield from in_batches(pd.DataFrame(counts.items(), columns=["token", "n"]))
                     counts.clear()

@@ -2,20 +2,24 @@
 
 Three patterns find assigned credentials, access keys and long hexadecimal
 runs. Values in other credential contexts (``pwd: ...``, ``login is ...``) count
-as secrets when their guess cost is high, which leaves out placeholders, words
-and dates.
+as secrets when their guess cost is high, which leaves out placeholders, dates
+and words, also those that are frequent in the texts themselves.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.llm.guess_cost import guess_cost
+from matchform.llm.guess_cost import LONGEST, RANKS, guess_cost, ranks
+from matchform.llm.language_model import count_tokens, frequent_tokens
 from matchform.llm.tables import read
+from matchform.sources.storage import checkpointed
 
 KINDS = ("assign", "access", "hex", "guess")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.A | re.I)
@@ -26,7 +30,10 @@ CONTEXT = re.compile(
     r"""(?<![\w-])(?=[\w-]*?(?:pass(?:word|wd|phrase|code)|pwd|secret|token|login|credential|(?:api|access|private)[_-]?key)"""
     r"""|(?:[\w-]*[_-])?pass(?![^\W_]))[\w-]++["']?\x20{0,4}(?:[:=]|is\b)\x20{0,4}["']?([^\s"'<>]+)""", re.A | re.I)
 CONTEXT_WORDS = ("pass", "pwd", "secret", "token", "login", "credential", "key")
-HARD_TO_GUESS = 10.0          # ten thousand million guesses
+HARD_TO_GUESS = 7.0           # ten million guesses; nearly all passwords of eight random characters need more
+WORD = re.compile(r"(?<![^\W_])[^\W\d_]{3,%d}(?![^\W_])" % LONGEST)
+WORDS = 50_000                # frequent words that every task holds, at most
+SEEN = 5                      # and how often they occur at least
 
 Span = tuple[int, int, str]
 
@@ -35,14 +42,32 @@ def _assigned(text: str) -> list[Span]:
     return [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
 
 
-def secret_spans(text: str | None) -> list[Span]:
+def _worth(text: str) -> bool:
+    lower = text.lower()
+    return any(w in lower for w in CONTEXT_WORDS)
+
+
+def words(text: str | None) -> list[str]:
+    """The lower-case words of ``text`` outside the values of credential contexts."""
+    text = text or ""
+    if _worth(text):
+        text = CONTEXT.sub(" ", text)
+    return WORD.findall(text.lower())
+
+
+def word_ranks(docs: DataFrame) -> dict[str, int]:
+    """Ranks of the words that an attacker tries first: common in passwords, then frequent in ``docs``."""
+    counts = checkpointed(count_tokens(docs, words).where(F.col("n") >= SEEN))
+    return ranks(frequent_tokens(counts, WORDS))
+
+
+def secret_spans(text: str | None, ranks: Mapping[str, int] = RANKS) -> list[Span]:
     """``start, end, kind`` of every secret in ``text``, by start and then kind.
 
     A ``guess`` span may overlap others, but none of them covers it. A null text counts as empty.
     """
     text = text or ""
-    lower = text.lower()
-    worth = any(w in lower for w in CONTEXT_WORDS)
+    worth = _worth(text)
     spans = _assigned(text) if worth else []
     if "AKIA" in text:
         spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if len(m[0]) >= 18]
@@ -51,34 +76,34 @@ def secret_spans(text: str | None) -> list[Span]:
         known = list(spans)
         for m in CONTEXT.finditer(text):
             start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;:!?)]}"))
-            if not any(a <= start and end <= b for a, b, _ in known) and guess_cost(text[start:end]) >= HARD_TO_GUESS:
+            if not any(a <= start and end <= b for a, b, _ in known) and guess_cost(text[start:end], ranks) >= HARD_TO_GUESS:
                 spans.append((start, end, "guess"))
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def redact(text: str, mask: str = "[secret]") -> str:
+def redact(text: str, ranks: Mapping[str, int] = RANKS, mask: str = "[secret]") -> str:
     """``text`` with every secret replaced by ``mask``; spans that overlap become one."""
     out, at = [], 0
-    for start, end, _ in secret_spans(text):
+    for start, end, _ in secret_spans(text, ranks):
         if start >= at:
             out += [text[at:start], mask]
         at = max(at, end)
     return "".join(out) + text[at:]
 
 
-def secrets(text: Column) -> Column:
+def secrets(text: Column, ranks: Broadcast) -> Column:
     """The secrets of each text as an array of ``start, end, kind`` (code points, end exclusive)."""
     @F.pandas_udf("array<struct<start:int,end:int,kind:string>>")
     def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([[{"start": a, "end": b, "kind": k} for a, b, k in secret_spans(t)] for t in texts])
+        return pd.Series([[{"start": a, "end": b, "kind": k} for a, b, k in secret_spans(t, ranks.value)] for t in texts])
     return run(text)
 
 
-def redacted(text: Column) -> Column:
+def redacted(text: Column, ranks: Broadcast) -> Column:
     """Each text with its secrets masked; null stays null."""
     @F.pandas_udf("string")
     def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([None if t is None else redact(t) for t in texts], dtype=object)
+        return pd.Series([None if t is None else redact(t, ranks.value) for t in texts], dtype=object)
     return run(text)
 
 
@@ -87,7 +112,8 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     Null texts stay null, and every row and column is kept.
     """
-    out = docs.withColumn("text", redacted(F.col("text")))
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
+    out = docs.withColumn("text", redacted(F.col("text"), ranks))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out
@@ -99,7 +125,8 @@ def secret_report(docs: DataFrame) -> DataFrame:
     ``doc_id``, counts of the three shapes, ``base_sha256`` (digest of their ``kind:start:end`` list)
     and ``spans``, the list with hard-to-guess values as well. Other columns are not read.
     """
-    found = docs.select("doc_id", secrets(F.col("text")).alias("s"))
+    ranks = docs.sparkSession.sparkContext.broadcast(word_ranks(docs))
+    found = docs.select("doc_id", secrets(F.col("text"), ranks).alias("s"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("s", lambda s: s["kind"] != "guess")
     count = lambda kind: F.size(F.filter("s", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
