@@ -8,8 +8,12 @@ allowed alias outweighs any number of blocked ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from html.parser import HTMLParser
+from urllib.parse import urljoin
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +23,37 @@ from matchform.llm.tables import read
 # Verdict and rule: a host (with its subdomains) and the beginning of a path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
-CANONICAL = r'(?i)<link\b[^>]*\brel="?canonical"?[^>]*\bhref="([^"]+)"'
-REFRESH = r'(?i)<meta\b[^>]*http-equiv="?refresh"?[^>]*url=([^"\s>]+)'
+TAG = re.compile(r"""<!--.*?-->|<(?:link|meta|base)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""", re.S | re.I)
+REFRESH = re.compile(r"""url\s*=\s*(?:"([^"]*)|'([^']*)|([^"'\s]\S*))""", re.I)
+
+
+class _Declared(HTMLParser):
+    """Collects the canonical and refresh targets of a page, and the address that relative ones start from."""
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.base, self.targets = "", []
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        found = {name: value or "" for name, value in reversed(attrs)}        # the first of equal names counts
+        if tag == "base":
+            self.base = self.base or found.get("href", "")
+        elif tag == "link" and "canonical" in found.get("rel", "").lower().split():
+            self.targets.append(found.get("href", ""))
+        elif tag == "meta" and found.get("http-equiv", "").strip().lower() == "refresh":
+            self.targets += ["".join(m.groups("")) for m in [REFRESH.search(found.get("content", ""))] if m]
+
+
+def declared_links(url: str, html: str) -> list[str]:
+    """The addresses that the markup of the page at ``url`` names as canonical or sends readers to."""
+    page, out = _Declared(), []
+    page.feed("".join(TAG.findall(html)))
+    for target in filter(None, map(str.strip, page.targets)):
+        try:
+            out.append(target if "://" in target.split("?")[0] else urljoin(urljoin(url, page.base.strip()), target))
+        except ValueError:                                                    # not an address
+            continue
+    return out
 
 
 def _after_scheme(url: Column) -> Column:
@@ -64,8 +97,13 @@ def canonical_address(url: Column) -> Column:
 def page_links(pages: DataFrame) -> DataFrame:
     """Links ``a, b`` between addresses: usual redirects, and those that the markup declares."""
     own = canonical_address(F.col("url"))
-    declared = F.array(*[F.regexp_extract("html", p, 1) for p in (CANONICAL, REFRESH)])
-    markup = pages.select(F.col("url").alias("a"), F.explode(declared).alias("b")).where("b <> '' and instr(b, '://') > 0")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame([(u, b) for u, h in zip(batch["url"], batch["html"]) for b in declared_links(u, h)], columns=["a", "b"])
+
+    declaring = pages.select("url", "html").where(F.col("url").isNotNull() & F.col("html").rlike("(?i)canonical|refresh"))
+    markup = declaring.mapInPandas(run, "a string, b string").where("instr(b, '://') > 0")
     return pages.select(F.col("url").alias("a"), own.alias("b")).where("instr(a, '://') > 0").union(markup).union(
         markup.select(F.col("b").alias("a"), canonical_address(F.col("b")).alias("b"))).distinct()
 
