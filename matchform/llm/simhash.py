@@ -160,6 +160,17 @@ def near_links(values: DataFrame, max_bits: int = 4, long_list: int = LONG_LIST)
     return links.where("a <> b").union(_links_by_middle(crowded, max_bits))
 
 
+def _grouped(docs: DataFrame, words_per_shingle: int, max_bits: int) -> DataFrame:
+    """``doc_id, fp``, the group's smallest fingerprint ``component`` and its smallest id ``component_id``, for every row."""
+    prints = checkpointed(docs.select("doc_id", fingerprints(F.col("text"), words_per_shingle).alias("fp")))
+    values = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
+    groups = connected_components(near_links(values.select("fp"), max_bits))
+    labelled = checkpointed(values.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
+        "fp", "first", F.coalesce("component", "fp").alias("component")))
+    firsts = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
+    return prints.join(labelled.join(firsts, "component").select("fp", "component", "component_id"), "fp")
+
+
 def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs`` (columns ``doc_id, text``).
 
@@ -168,28 +179,20 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 4, max_bits:
     null ids do not count, and a group without other ids has a null one. Repeated rows stay
     repeated. Other columns are not read.
     """
-    prints = checkpointed(docs.select("doc_id", fingerprints(F.col("text"), words_per_shingle).alias("fp")))
-    values = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(near_links(values.select("fp"), max_bits))
-    labelled = checkpointed(values.join(groups.withColumnRenamed("node", "fp"), "fp", "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component")))
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
-    ids = labelled.join(firsts, "component").select("fp", "component_id")
-    return prints.join(ids, "fp").select(
+    return _grouped(docs, words_per_shingle, max_bits).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words_per_shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: the one with the smallest id.
 
-    All columns are kept. A row without an id stays only if its group has no other.
+    All columns are kept. A row without an id stays only if its group has no other. Groups are told
+    apart by their fingerprints, so ids may be missing or stand on several texts.
     """
-    groups = near_duplicate_groups(docs, words_per_shingle, max_bits)
-    group = F.coalesce(F.col("component_id").cast("string"), F.concat(F.lit("none "), "fingerprint"))
-    keepers = groups.where("doc_id <=> component_id").groupBy(group).agg(
-        F.min(F.struct("doc_id", "fingerprint")).alias("row")).select("row")
-    bits = F.lower(F.lpad(F.hex(fingerprints(F.col("text"), words_per_shingle)), 16, "0"))
-    whole = docs.select(F.struct(F.col("doc_id"), bits.alias("fingerprint")).alias("row"), F.struct("*").alias("doc"))
+    keepers = _grouped(docs, words_per_shingle, max_bits).where("doc_id <=> component_id").groupBy("component").agg(
+        F.min(F.struct("doc_id", "fp")).alias("row")).select("row")
+    bits = fingerprints(F.col("text"), words_per_shingle)
+    whole = docs.select(F.struct(F.col("doc_id"), bits.alias("fp")).alias("row"), F.struct("*").alias("doc"))
     # Equal rows agree on the key as well; the join has already brought them together.
     one = Window.partitionBy("row").orderBy(F.xxhash64("row"))
     return whole.join(keepers, "row").withColumn("n", F.row_number().over(one)).where("n = 1").select("doc.*")
