@@ -52,6 +52,12 @@ def fast_fingerprint(df: DataFrame, columns: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*args).alias("h1"), F.hash(*args).alias("h2"))
 
 
+def content_digest(df: DataFrame, columns: Sequence[str]) -> Column:
+    """A 128-bit hash of the named columns, leaf by leaf with null markers: a row's identity by itself."""
+    args = [x for c in columns for leaf in _leaves(df.schema[c].dataType, F.col(c)) for x in (leaf, leaf.isNull())]
+    return F.struct(F.xxhash64(*args).alias("h1"), F.xxhash64(F.lit("second"), *args).alias("h2"))
+
+
 def distinct_rows(df: DataFrame, keep: Mapping[str, str] | Sequence[str]) -> DataFrame:
     """A projection of the distinct rows of ``df``.
 
