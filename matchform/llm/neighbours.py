@@ -28,8 +28,8 @@ MAX_LISTS = 4096               # centroids are broadcast
 BLOCK_ROWS = 2048              # rows of a list that one task holds at a time
 BOUNDARY_RATIO = 1.03          # a vector also joins lists up to this ratio of its nearest one
 MAX_COPIES = 4
-SEARCH_RATIO = 1.35            # a query searches lists up to this ratio of its nearest one
-LEAST_LISTS = 8                # also for a query that lies very close to a centroid
+SEARCH_RATIO = 1.1             # a query searches lists up to this ratio of its nearest one
+LEAST_LISTS = 16               # also for a query that lies very close to a centroid
 AT_ONCE = 512
 
 
@@ -147,8 +147,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20) -> DataFrame:
 
     # Copies of a vector in several lists have the same score and fall together here.
     best = F.transform(F.arrays_zip("scores", "ids"), lambda z: F.struct((-z["scores"]).alias("lost"), z["ids"].alias("first")))
-    merged = found.groupBy("query").agg(F.flatten(F.collect_list(best)).alias("all")).select(
-        "query", F.inline(F.slice(F.array_distinct(F.array_sort("all")), 1, k + 1)))
+    merged = found.groupBy("query").agg(F.array_sort(F.flatten(F.collect_list(best))).alias("all"))
+    once = F.filter("all", lambda x, i: (i == 0) | (x != F.get("all", i - 1)))
+    merged = merged.select("query", F.inline(F.slice(once, 1, k + 1)))
     order = Window.partitionBy("query").orderBy("lost", "vec_id")
     return merged.join(rows.select("first", "vec_id"), "first").where("vec_id <> query").withColumn(
         "rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
