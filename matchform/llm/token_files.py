@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -58,18 +59,19 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
 
     def ids(self, text: str) -> np.ndarray:
         """The text's ids as 32-bit integers."""
-        if SEPARATORS.search(text):
-            return np.frombuffer(self._encode([text])[0], dtype="<u4")
-        pieces, known = text.split(), self.known
-        new = list({p for p in pieces if p not in known})
-        found = dict(zip(new, self._encode(new)))
-        if len(known) < REMEMBERED:
-            known.update((p, ids) for p, ids in found.items() if len(p) <= LONGEST)
-        return np.frombuffer(b"".join([found[p] if p in found else known[p] for p in pieces]), dtype="<u4")
+        pieces = [text] if SEPARATORS.search(text) else text.split()
+        found = list(map(self.known.get, pieces))
+        new = list({p for p, ids in zip(pieces, found) if ids is None})
+        if new:
+            own = dict(zip(new, self._encode(new)))
+            found = [own[p] if ids is None else ids for p, ids in zip(pieces, found)]
+            if len(self.known) < REMEMBERED:
+                self.known.update((p, ids) for p, ids in own.items() if len(p) <= LONGEST)
+        return np.frombuffer(b"".join(found), dtype=np.uint32)
 
 
 @lru_cache(maxsize=1)
