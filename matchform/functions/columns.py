@@ -81,14 +81,6 @@ def is_in(c: str | Column, values: Iterable) -> Column:
     return F.coalesce(col(c).isin(list(values)), F.lit(False))
 
 
-def lookup(c: str | Column, mapping: Mapping[str, str]) -> Column:
-    """Exact-text lookup in a small literal mapping; unknown or null gives null."""
-    if not mapping:
-        return F.lit(None).cast("string")
-    pairs = [x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))]
-    return F.try_element_at(F.create_map(*pairs), col(c))
-
-
 def to_map(values: Mapping[str, Column]) -> Column:
     """A ``map<string,double>`` column from named value columns, keys in the given order."""
     pairs = [x for k, v in values.items() for x in (F.lit(k), v.cast("double"))]
@@ -100,12 +92,6 @@ def map_or_null(present: Column, values: Mapping[str, Column]) -> Column:
     return F.when(present, to_map(values))
 
 
-def outcome(points_for: str | Column, points_against: str | Column) -> Column:
-    """'W', 'D' or 'L' from a side's point of view; null when a score is missing."""
-    pf, pa = col(points_for), col(points_against)
-    return F.when(pf > pa, "W").when(pf == pa, "D").when(pf < pa, "L")
-
-
 def count_where(cond: Column) -> Column:
     """Number of rows where ``cond`` is true, as a long."""
     return F.count(F.when(cond, F.lit(1)))

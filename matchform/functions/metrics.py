@@ -41,7 +41,8 @@ class Metric:
 
 
 def camel_to_snake(name: str) -> str:
-    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])", "_", name).lower()
+    """Underscores before capitals, and before numbers that follow a word (``inside50s`` -> ``inside_50s``)."""
+    return re.sub(r"(?<=[a-z0-9])(?=[A-Z])|(?<=[a-z]{2})(?=[0-9])", "_", name).lower()
 
 
 # The 61 metrics in delivery order: (leaf, parent struct, delivered type,

@@ -20,7 +20,7 @@ from matchform.plans.fixtures import (
     CLEAN_FIXTURE_COLUMNS, CLEAN_FIXTURES_SQL, clean_fixtures, current_fixture,
 )
 from matchform.sources.readers import Feeds, seasons
-from matchform.sources.storage import store_and_reload, table_path
+from matchform.sources.storage import replace_seasons, store_and_reload, table_path
 
 FEATURE_MAPS = ("ht_prev", "ht_cum", "at_prev", "at_cum")
 FEATURE_COLUMNS = (*CLEAN_FIXTURE_COLUMNS, *FEATURE_MAPS)
@@ -30,31 +30,35 @@ def _clean(feed: DataFrame, venues: DataFrame) -> DataFrame:
     return clean_fixtures(current_fixture(feed), venues)
 
 
-def match_box_score(feed, venues, raw, aliases) -> DataFrame:
-    """Each match with both teams' basic totals from that same match."""
+def match_box_score(feed, venues, raw, aliases, missing_match: bool = False) -> DataFrame:
+    """Each match with both teams' basic totals from that same match.
+
+    Here and below, ``missing_match`` lets missing keys match each other (see ``attach_sides``).
+    """
     groups = P.team_totals(raw, aliases, P.BASIC)
-    return attach_sides(_clean(feed, venues), groups, list(P.BASIC), CLEAN_FIXTURE_COLUMNS)
+    return attach_sides(_clean(feed, venues), groups, list(P.BASIC), CLEAN_FIXTURE_COLUMNS,
+                        missing_match=missing_match)
 
 
-def match_features_from(clean: DataFrame, form: DataFrame) -> DataFrame:
+def match_features_from(clean: DataFrame, form: DataFrame, missing_match: bool = False) -> DataFrame:
     """The feature layout from a clean fixture and team form as arrays (``prev``, ``cum``)."""
-    wide = attach_sides(clean, form, ["prev", "cum"], CLEAN_FIXTURE_COLUMNS)
+    wide = attach_sides(clean, form, ["prev", "cum"], CLEAN_FIXTURE_COLUMNS, missing_match=missing_match)
     return wide.select(*CLEAN_FIXTURE_COLUMNS,
                        *[FM.metric_map(F.col(m)).alias(m) for m in FEATURE_MAPS])
 
 
-def match_features(feed, venues, raw, aliases) -> DataFrame:
+def match_features(feed, venues, raw, aliases, missing_match: bool = False) -> DataFrame:
     form = FM.form_arrays(FM.team_form_flat(P.team_totals(raw, aliases)))
-    return match_features_from(_clean(feed, venues), form)
+    return match_features_from(_clean(feed, venues), form, missing_match)
 
 
-def match_player_averages(feed, venues, raw, aliases) -> DataFrame:
+def match_player_averages(feed, venues, raw, aliases, missing_match: bool = False) -> DataFrame:
     """Each match with both teams' per-player averages (four counts summed, the rest averaged)."""
     # Each group's values travel as one array; a missing group gives a null array, so a null map.
     totals = P.team_totals(raw, aliases, P.MIXED)
     groups = totals.select(*P.TEAM_KEYS, F.array(*[F.col(m).cast("double") for m in P.MIXED])
                            .alias("stats"))
-    wide = attach_sides(_clean(feed, venues), groups, ["stats"], CLEAN_FIXTURE_COLUMNS)
+    wide = attach_sides(_clean(feed, venues), groups, ["stats"], CLEAN_FIXTURE_COLUMNS, missing_match=missing_match)
     return wide.select(*CLEAN_FIXTURE_COLUMNS, FM.metric_map(F.col("ht_stats")).alias("ht_stats"),
                        FM.metric_map(F.col("at_stats")).alias("at_stats"))
 
@@ -198,9 +202,8 @@ def season_feature_build(spark: SparkSession, data_dir: str, first_year: int | N
     feats = store_and_reload(match_features_from(clean, arrays), path("match_features"), **rng)
     # One CSV folder per season (the year column stays in the files), replaced per season.
     csv_path = path("match_features_csv")
-    (features_to_csv_rows(feats).withColumn("season", F.col("year"))
-     .write.mode("overwrite").partitionBy("season")
-     .option("partitionOverwriteMode", "dynamic").options(**CSV_OPTIONS).csv(csv_path))
+    replace_seasons(features_to_csv_rows(feats).withColumn("season", F.col("year")), csv_path, **rng,
+                    column="season", file_format="csv", options=CSV_OPTIONS)
     return feats
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.functions import columns as C
 from matchform.operators.dedup import content_digest
 from matchform.plans.players import DISTINCT_PLAYER_ROWS_SQL
 from matchform.sources.readers import Feeds
@@ -17,7 +18,7 @@ def row_checks() -> dict[str, Column]:
     own = F.when(side == "home", F.col("home.team.name")).when(side == "away", F.col("away.team.name"))
     return {
         "missing_player": F.col("player.playerId").isNull(),
-        "missing_side": ~F.coalesce(side.isin("home", "away"), F.lit(False)),
+        "missing_side": ~C.is_in(side, ("home", "away")),
         "wrong_team": team != own,
         "disposals_mismatch": F.col("disposals") != F.col("kicks") + F.col("handballs"),
     }

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
 from matchform.functions.metrics import BASIC_LEAVES, BY_LEAF, METRICS, MIXED_SUMMED, Metric
-from matchform.operators.dedup import distinct_rows
+from matchform.operators.dedup import content_digest, distinct_rows
 from matchform.sources.readers import Feeds
 from matchform.sources.storage import store_and_reload, table_path
 
@@ -117,10 +117,14 @@ class AliasLookup:
 
 
 def clean_player_stats(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """Distinct player rows, flattened, with canonical team names, full name and metrics map."""
-    rows = distinct_rows(raw, raw.columns)
+    """Distinct player rows, flattened, with canonical team names, full name and metrics map.
+
+    Repeats are told by a digest of all fields, so values stay exactly as delivered and the fields that
+    the result lacks never leave the scan.
+    """
     lookup = AliasLookup.of(aliases)
-    df = rows.select(
+    df = raw.select(
+        content_digest(raw, raw.columns).alias("_digest"),
         F.col("providerId").alias("provider_id"), "comp_id", "year",
         F.col("round.roundNumber").alias("round"),
         F.col("home.team.club.name").alias("hteam"), F.col("away.team.club.name").alias("ateam"),
@@ -128,8 +132,8 @@ def clean_player_stats(raw: DataFrame, aliases: DataFrame) -> DataFrame:
         F.col("player.playerId").alias("player_id"),
         C.full_name("player.givenName", "player.surname").alias("full_name"),
         F.col("player.position").alias("position"), F.col("player.captain").alias("captain"),
-        metrics_map().alias("metrics"),
-    )
+        F.array(*[m.column().cast("double") for m in METRICS]).alias("metrics"),
+    ).dropDuplicates(["_digest"]).withColumn("metrics", F.map_from_arrays(F.lit(list(BY_LEAF)), "metrics"))
     for c in ("hteam", "ateam", "team"):
         df = lookup.canonical(df, c)
     return df.select("provider_id", "comp_id", "year", "round", "hteam", "ateam", "team", "side",

@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchform.functions import columns as C
-from matchform.functions.metrics import METRICS
+from matchform.functions.metrics import METRIC_LEAVES, METRICS
 from matchform.operators.dedup import distinct_rows
 from matchform.operators.quantiles import exact_quantiles
 from matchform.plans import features as FE
 from matchform.plans import players as P
 from matchform.sources.readers import Feeds
+from matchform.sources.schemas import METRICS_MAP
 
 NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
@@ -29,6 +30,16 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
 
 
+def numeric_values(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, Column]:
+    """The numeric columns of ``df`` (all by default) as doubles by name, missing values as null.
+
+    Entries of metric maps are columns too, named ``map.entry``.
+    """
+    plain = {c: F.col(c) for c in numeric_columns(df)}
+    entries = {f"{f.name}.{leaf}": F.col(f.name)[leaf] for f in df.schema.fields if f.dataType == METRICS_MAP for leaf in METRIC_LEAVES}
+    return {c: C.nan_to_null(v.cast("double")) for c, v in (plain | entries).items() if columns is None or c in columns}
+
+
 def column_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Minimum, linear-interpolated quartiles, mean, maximum and missing count per column.
 
@@ -37,10 +48,9 @@ def column_summary(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
     selection (``operators.quantiles``) rather than by holding every distinct
     value of a column in one task.
     """
-    columns = list(columns) if columns is not None else numeric_columns(df)
-    values = [F.struct(F.lit(c).alias("key"), C.nan_to_null(F.col(c).cast("double")).alias("v"))
-              for c in columns]
-    long = df.select(F.inline(F.array(*values)))
+    values = numeric_values(df, columns)
+    columns = list(values)
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("key"), v.alias("v")) for c, v in values.items()])))
     stats = long.groupBy("key").agg(
         F.min("v").alias("min"), F.max("v").alias("max"), F.avg("v").alias("mean"),
         (F.count(F.lit(1)) - F.count("v")).alias("missing"))

@@ -79,7 +79,7 @@ def stats_fixture_reconciliation(feed: DataFrame, raw: DataFrame, aliases: DataF
         F.struct(F.lit("away").alias("side"), F.col("ateam").alias("team"),
                  F.col("agoals").alias("fixture_goals")),
     )))
-    goals = P.roll_up(P.player_rows(raw, aliases), {"player_goals": ("goals", "sum")})
+    goals = P.roll_up(P.player_rows(raw, aliases, {"goals"}), {"player_goals": ("goals", "sum")})
     out = sides.join(goals, list(P.TEAM_KEYS), "inner")
     return out.select("id", "side", "team", "fixture_goals", "player_goals",
                       (F.col("fixture_goals") == F.col("player_goals")).alias("agree"))

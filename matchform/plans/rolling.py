@@ -2,7 +2,7 @@
 
 Each match gives a home and an away team row with that side's goals and
 the match date (first ten characters of the kick-off text). Rows of a team
-season are ordered by date (missing last), then match id, then side.
+season are ordered by date (missing last), then match id, then side (home first).
 Averages are null unless the whole frame exists and holds no missing goals.
 """
 
@@ -26,7 +26,7 @@ def team_goal_rows(feed: DataFrame) -> DataFrame:
 
 
 def _order():
-    return [F.col("date").asc_nulls_last(), F.col("id"), F.col("side")]
+    return [F.col("date").asc_nulls_last(), F.col("id"), F.col("side").desc()]
 
 
 def rolling_team_goals(feed: DataFrame, span: int = 3) -> DataFrame:
@@ -79,7 +79,7 @@ FROM r
 
 
 def _rolling_sql(partition: str, frame: str, width: int, name: str) -> str:
-    w = f"(PARTITION BY {partition} ORDER BY date ASC NULLS LAST, id, side ROWS BETWEEN {frame})"
+    w = f"(PARTITION BY {partition} ORDER BY date ASC NULLS LAST, id, side DESC ROWS BETWEEN {frame})"
     return f"""
 SELECT comp_id, year, team, id, date, side, goals,
   CASE WHEN count(goals) OVER {w} = {width} THEN avg(goals) OVER {w} END AS {name}

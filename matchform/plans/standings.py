@@ -35,7 +35,12 @@ def _record_aggs():
 def ladder_from_rows(rows: DataFrame) -> DataFrame:
     """Home-and-away standings per (comp_id, year, team) from played team rows."""
     agg = rows.where(F.col("is_final") == 0).groupBy("comp_id", "year", "team").agg(*_record_aggs())
-    return agg.withColumn(
+    return with_percentage(agg)
+
+
+def with_percentage(ladder: DataFrame) -> DataFrame:
+    """Adds points for as a percentage of points against; null without the latter."""
+    return ladder.withColumn(
         "percentage",
         F.when(F.col("points_against") != 0,
                F.lit(100.0) * F.col("points_for") / F.col("points_against")),

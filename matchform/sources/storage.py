@@ -15,16 +15,20 @@ from __future__ import annotations
 
 import atexit
 import hashlib
+import math
 import os
 import re
 import uuid
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.protocol import Py4JError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"              # Spark's folder for nulls
 WAREHOUSE_CONF = "spark.matchform.warehouse.dir"
 
 
@@ -77,41 +81,57 @@ def write_table(
     path: str,
     partition_by: tuple[str, ...] = ("year",),
     replace_partitions: bool = False,
+    file_format: str = "parquet",
+    options: Mapping[str, object] = {},
 ) -> None:
-    """Write ``df`` as Parquet, partitioned, replacing the table or only its touched partitions."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as files, partitioned, replacing the table or only its touched partitions."""
     if partition_by:
         # Each season is written by few tasks, and a large one by several.
         df = df.hint("rebalance", *partition_by)
-        writer = df.write.mode("overwrite").partitionBy(*partition_by)
+    writer = df.write.format(file_format).options(**options).mode("overwrite").partitionBy(*partition_by)
     if replace_partitions:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.save(path)
 
 
-def clear_partitions(spark: SparkSession, path: str, column: str, values: Collection[int | None]) -> None:
-    """Empties the partitions ``column=value`` of a stored table."""
-    if not values:
-        return
-    nothing = spark.createDataFrame([], spark.read.parquet(path).drop(column).schema)
+def clear_partitions(spark: SparkSession, path: str, column: str, values: Collection[int | None], schema: T.StructType,
+                     file_format: str = "parquet", options: Mapping[str, object] = {}) -> None:
+    """Empties the partitions ``column=value`` of a stored table with the given columns."""
+    nothing = spark.createDataFrame([], T.StructType([f for f in schema if f.name != column]))
     for value in values:
-        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else value    # Spark's folder for nulls
-        nothing.write.mode("overwrite").parquet(f"{path}/{column}={folder}")
+        folder = NULL_PARTITION if value is None else value
+        nothing.write.format(file_format).options(**options).mode("overwrite").save(f"{path}/{column}={folder}")
+
+
+def _files(spark: SparkSession, path: str, column: str, file_format: str) -> dict[str, int | None]:
+    """The stored files of a table, each with its value of the partition column; no file is read."""
+    try:
+        files = spark.read.format(file_format).schema("x string").load(path).inputFiles()
+    except AnalysisException:
+        return {}                                              # nothing stored yet
+    values = {f: re.search(rf"/{column}=([^/]+)/", f) for f in files}
+    return {f: None if v[1] == NULL_PARTITION else int(v[1]) for f, v in values.items() if v}
 
 
-def replace_seasons(df: DataFrame, path: str, first_year: int | None, last_year: int | None) -> None:
+def replace_seasons(df: DataFrame, path: str, first_year: int | None, last_year: int | None, column: str = "year",
+                    file_format: str = "parquet", options: Mapping[str, object] = {}) -> None:
     """Makes ``df`` the stored rows of the seasons in range; without a range, of the whole table.
 
-    Seasons of the range without rows in ``df`` end up empty.
+    ``column`` holds the season. Seasons of the range without rows in ``df`` end up empty: they are
+    those of which only old files are left after the write.
     """
+    kind = {"file_format": file_format, "options": options}
     if first_year is None and last_year is None:
-        write_table(df, path)
+        write_table(df, path, (column,), **kind)
         return
-    write_table(df, path, replace_partitions=True)
-    years = lambda table: {r[0] for r in table.select("year").distinct().collect()}
-    stored = df.sparkSession.read.parquet(path).where(
-        F.col("year").between(first_year if first_year is not None else -9999, last_year if last_year is not None else 9999))
-    clear_partitions(df.sparkSession, path, "year", years(stored) - years(df))
+    spark = df.sparkSession
+    before = _files(spark, path, column, file_format)
+    write_table(df, path, (column,), replace_partitions=True, **kind)
+    after = _files(spark, path, column, file_format)
+    written = {year for f, year in after.items() if f not in before}
+    first, last = (-math.inf if first_year is None else first_year), (math.inf if last_year is None else last_year)
+    stale = {year for year in after.values() if year is not None and first <= year <= last} - written
+    clear_partitions(spark, path, column, stale, df.schema, **kind)
 
 
 def read_table(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:

@@ -3,19 +3,13 @@
 Feeds are read with Structured Streaming's file source and processed in
 micro-batches through ``foreachBatch``. Every batch step is idempotent: a
 batch replayed after a failure (Spark re-runs the last uncommitted batch on
-restart from its checkpoint) leaves the stored tables exactly as one run
-would. Two steps cover the jobs:
-
-* ``land_distinct`` appends only rows not already stored, compared by a
-  SHA-256 digest stored beside each row, so a repeat in the same or any later
-  batch is stored once.
-* ``merge_latest`` lands every version that way and derives from them the
-  table with one row per key, the version with the greatest timestamp.
-
-Only appended tables are a source of later batches. Derived tables are
-rewritten partition by partition (dynamic partition overwrite), for the
-seasons that a batch touches. A stop in the middle of such a rewrite loses
-nothing: the batch runs again and rebuilds those seasons from the landed rows.
+restart from its checkpoint) leaves the stored tables exactly as one run would.
+
+``land_distinct`` appends only rows not already stored, compared by a SHA-256
+digest stored beside each row, so a repeat in the same or any later batch is
+stored once. Tables derived from landed rows are rebuilt for the seasons that a
+batch touches; a stop in the middle loses nothing, as the batch runs again and
+rebuilds those seasons from the landed rows.
 """
 
 from __future__ import annotations
@@ -28,10 +22,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchform.operators.dedup import latest_per_key, row_fingerprint
+from matchform.operators.dedup import row_fingerprint
 from matchform.operators.selection import matching
 from matchform.sources.readers import feed_path
-from matchform.sources.storage import clear_partitions, temporary_table, write_table
+from matchform.sources.storage import write_table
 
 
 def read_feed_stream(spark: SparkSession, data_dir: str, feed: str, schema: T.StructType,
@@ -90,34 +84,6 @@ def land_distinct(rows: DataFrame, target: str, partition_col: str = "year") ->
     fresh.write.mode("append").partitionBy(partition_col).parquet(target)
 
 
-def versions_path(target: str) -> str:
-    """Where ``merge_latest`` lands the versions behind ``target``."""
-    return f"{target.rstrip('/')}_versions"
-
-
-def merge_latest(batch: DataFrame, target: str, key: str = "id", order_by: str = "updated",
-                 partition_col: str = "year") -> list:
-    """Upserts the batch into ``target``: per key, the row with the greatest ``order_by`` wins.
-
-    Rewrites the partitions that hold, or once held, a version of one of the
-    batch's keys, and returns their values.
-    """
-    spark = batch.sparkSession
-    land_distinct(batch, versions_path(target), partition_col)
-    versions = spark.read.schema(batch.schema).parquet(versions_path(target)).select(*batch.columns)
-    touched = distinct_values(matching(versions, batch, [key]), partition_col)
-    in_touched = one_of(partition_col, touched)
-    latest = latest_per_key(matching(versions, versions.where(in_touched), [key]), [key], order_by)
-    _replace_partitions(latest.where(in_touched), target, partition_col, touched)
-    return touched
-
-
-def recompute_years(source: DataFrame, years: list, build: Callable[[DataFrame], DataFrame],
-                    target: str) -> None:
-    """Rebuilds the years ``years`` of ``target`` from the source rows of those years."""
-    _replace_partitions(build(source.where(one_of("year", years))), target, "year", years)
-
-
 def recompute_seasons(source: DataFrame, arrived: DataFrame, build: Callable[[DataFrame], DataFrame],
                       target: str) -> None:
     """Rebuilds the competition seasons of the ``arrived`` rows from all their source rows.
@@ -127,10 +93,3 @@ def recompute_seasons(source: DataFrame, arrived: DataFrame, build: Callable[[Da
     source = source.where(one_of("year", distinct_values(arrived, "year")))
     built = build(matching(source, arrived, ["year", "comp_id"]))
     write_table(built, target, ("year", "comp_id"), replace_partitions=True)
-
-
-def _replace_partitions(rows: DataFrame, target: str, column: str, values: list) -> None:
-    """Makes ``rows`` the content of the partitions ``values``; those without rows end up empty."""
-    with temporary_table(rows) as built:
-        write_table(built, target, (column,), replace_partitions=True)
-        clear_partitions(rows.sparkSession, target, column, set(values) - set(distinct_values(built, column)))

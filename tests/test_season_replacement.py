@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from matchform.plans import quality
 from matchform.sources import schemas
 from matchform.sources.storage import replace_seasons
-from matchform.streaming.common import merge_latest
+from matchform.streaming.fixtures import add_versions, match_tables
 
 
 def test_a_season_gone_from_the_rows_is_emptied(spark, scratch):
@@ -30,12 +30,12 @@ def test_a_match_that_changes_season_is_stored_once(spark, scratch, new_year):
     path = os.path.join(scratch, f"merged_{new_year}")
     empty = dict.fromkeys(schemas.FIXTURE_COLUMNS)
     version = lambda year, day: spark.createDataFrame(
-        [tuple((empty | {"id": 1, "year": year, "updated": dt.datetime(2012, 1, day)}).values())],
-        spark.createDataFrame([], schemas.FIXTURE_FEED).select(*schemas.FIXTURE_COLUMNS).schema)
-    merge_latest(version(2010, 1), path)
-    merge_latest(version(new_year, 2), path)
-    merge_latest(version(2010, 1), path)                     # a late repeat changes nothing
-    stored = spark.read.schema(schemas.FIXTURE_FEED).parquet(path)
+        [tuple((empty | {"id": 1, "year": year, "updated": dt.datetime(2012, 1, day)}).values())], schemas.FIXTURE_FEED)
+    tables = match_tables(spark, path)
+    add_versions(version(2010, 1), tables)
+    add_versions(version(new_year, 2), tables)
+    add_versions(version(2010, 1), tables)                   # a late repeat changes nothing
+    stored = tables.read("fixtures")
     assert [(r["id"], r["year"]) for r in stored.collect()] == [(1, new_year)]
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -11,8 +12,8 @@ from pyspark.sql import functions as F
 from matchform.plans import fixtures, form, players, standings
 from matchform.sources import schemas
 from matchform.sources.readers import Feeds
-from matchform.sources.storage import clear_partitions, stream_checkpoint
-from matchform.streaming import common
+from matchform.sources.storage import stream_checkpoint
+from matchform.sources.versioned import VersionedTables
 from matchform.streaming import fixtures as SF
 from matchform.streaming import players as SP
 from matchform.streaming.common import read_feed_stream
@@ -72,15 +73,13 @@ def test_fixture_upsert_equals_current_state_after_restart(spark, sf001, stream_
 
 
 def test_live_ladder_equals_season_ladder(spark, sf001, stream_dir):
-    split_feed(spark, sf001, "fixture_feed", schemas.FIXTURE_FEED, stream_dir, 4)
-    current, ladder = os.path.join(stream_dir, "current"), os.path.join(stream_dir, "ladder")
-    ckpt = stream_checkpoint(spark, ladder)
+    split_feed(spark, sf001, "fixture_feed", schemas.FIXTURE_FEED, stream_dir, 10)
+    tables = os.path.join(stream_dir, "tables")
+    ckpt = stream_checkpoint(spark, tables)
     land(stream_dir, "fixture_feed", [2, 0])
-    SF.live_ladder(spark, read_feed_stream(spark, stream_dir, "fixture_feed", schemas.FIXTURE_FEED, 1),
-                   current, ladder, ckpt)
-    land(stream_dir, "fixture_feed", [3, 1])
-    out = SF.live_ladder(spark, read_feed_stream(spark, stream_dir, "fixture_feed",
-                                                 schemas.FIXTURE_FEED, 1), current, ladder, ckpt)
+    SF.live_ladder(spark, read_feed_stream(spark, stream_dir, "fixture_feed", schemas.FIXTURE_FEED, 1), tables, ckpt)
+    land(stream_dir, "fixture_feed", [3, 1, 4, 9, 8, 7, 6, 5])           # enough batches to merge segments
+    out = SF.live_ladder(spark, read_feed_stream(spark, stream_dir, "fixture_feed", schemas.FIXTURE_FEED, 1), tables, ckpt)
     assert same_rows(out, standings.season_ladder(Feeds(spark, sf001).fixture_feed()))
 
 
@@ -129,29 +128,38 @@ def test_form_refresh_equals_batch_form(spark, sf001, stream_dir):
     assert worst[0] < 1e-6 and worst[1] < 1e-6
 
 
-def test_a_stop_during_a_rewrite_loses_no_match(spark, sf001, stream_dir, monkeypatch):
-    split_feed(spark, sf001, "fixture_feed", schemas.FIXTURE_FEED, stream_dir, 2)
-    current, ladder = os.path.join(stream_dir, "current"), os.path.join(stream_dir, "ladder")
-    ckpt = stream_checkpoint(spark, ladder)
+def test_a_stop_at_any_step_loses_no_match(spark, sf001, stream_dir, monkeypatch):
+    split_feed(spark, sf001, "fixture_feed", schemas.FIXTURE_FEED, stream_dir, 3)
+    target = os.path.join(stream_dir, "tables")
+    tables, ckpt = SF.match_tables(spark, target), stream_checkpoint(spark, target)
+    publish = VersionedTables._publish
 
     def run():
         stream = read_feed_stream(spark, stream_dir, "fixture_feed", schemas.FIXTURE_FEED, 1)
-        return SF.live_ladder(spark, stream, current, ladder, ckpt)
+        return SF.live_ladder(spark, stream, target, ckpt)
 
-    def emptied_then_stopped(rows, path, *args, **kwargs):
-        clear_partitions(spark, path, "year", [2023, 2024])
-        raise OSError("stopped between removing the old files and adding the new ones")
+    def stopped_before(*args):
+        raise OSError("stopped after writing the rows and before the pointer")
+
+    def stopped_after(*args):
+        publish(*args)
+        raise OSError("stopped after the pointer and before the batch was recorded as done")
 
     land(stream_dir, "fixture_feed", [0])
-    run()
-    land(stream_dir, "fixture_feed", [1])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(common, "write_table", emptied_then_stopped)
-        run()
+    before = run().toPandas().sort_values(["comp_id", "year", "team"]).reset_index(drop=True)
+    for part, stopped in ((1, stopped_before), (2, stopped_after)):
+        land(stream_dir, "fixture_feed", [part])
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+            patch.setattr(VersionedTables, "_publish", stopped)
+            run()
+        if part == 1:                                          # a reader still sees the whole state before the batch
+            seen = standings.with_percentage(tables.read("ladder")).toPandas().sort_values(["comp_id", "year", "team"])
+            assert seen.reset_index(drop=True).equals(before)
+            run()
     out = run()
     feed = Feeds(spark, sf001).fixture_feed()
     assert same_rows(out, standings.season_ladder(feed))
-    assert same_rows(spark.read.schema(schemas.FIXTURE_FEED).parquet(current), fixtures.current_fixture(feed))
+    assert same_rows(tables.read("fixtures"), fixtures.current_fixture(feed))
 
 
 def test_new_rows_leave_other_competitions_files_alone(spark, scratch, stream_dir):
@@ -174,12 +182,34 @@ def test_new_rows_leave_other_competitions_files_alone(spark, scratch, stream_di
     assert {r["comp_id"]: r["count"] for r in out.groupBy("comp_id").count().collect()} == {1: 10, 2: 10}
 
 
-def test_matches_without_a_season_are_merged_too(spark, stream_dir):
-    target = os.path.join(stream_dir, "current")
-    rows = lambda *values: spark.createDataFrame(list(values), "id long, year int, updated int")
-    merged = lambda: sorted(map(tuple, spark.read.schema("id long, year int, updated int").parquet(target)
-                                .select("id", "year", "updated").collect()), key=str)
-    common.merge_latest(rows((1, None, 1), (None, 2020, 1), (2, 2020, 1)), target)
-    assert merged() == [(1, None, 1), (2, 2020, 1), (None, 2020, 1)]
-    common.merge_latest(rows((1, 2021, 2)), target)
-    assert merged() == [(1, 2021, 2), (2, 2020, 1), (None, 2020, 1)]
+def version(spark, *given):
+    """Versions of invented matches: (id, year, day of the update, home score)."""
+    rows = [dict.fromkeys(schemas.FIXTURE_COLUMNS) | {
+        "id": i, "year": year, "updated": dt.datetime(2012, 1, day), "comp_id": 1, "hteam": "A", "ateam": "B", "hscore": score,
+        "ascore": 50, "complete": 100, "is_final": 0} for i, year, day, score in given]
+    return spark.createDataFrame([tuple(r.values()) for r in rows], schemas.FIXTURE_FEED)
+
+
+def test_corrections_moves_and_missing_keys(spark, stream_dir):
+    tables = SF.match_tables(spark, os.path.join(stream_dir, "tables"))
+    stored = lambda: sorted(((r["id"], r["year"]) for r in tables.read("fixtures").collect()), key=str)
+    wins = lambda: {(r["year"], r["team"]): (r["played"], r["wins"]) for r in tables.read("ladder").collect()}
+    SF.add_results(version(spark, (1, None, 1, 60), (None, 2020, 1, 60), (2, 2020, 1, 60)), tables)
+    assert stored() == [(1, None), (2, 2020), (None, 2020)]
+    assert wins() == {(None, "A"): (1, 1), (None, "B"): (1, 0), (2020, "A"): (2, 2), (2020, "B"): (2, 0)}
+    SF.add_results(version(spark, (1, 2021, 2, 60), (2, 2020, 3, 40)), tables)            # a match moves, a score is corrected
+    SF.add_results(version(spark, (1, None, 1, 60), (2, 2020, 2, 70)), tables)            # late versions change nothing
+    assert stored() == [(1, 2021), (2, 2020), (None, 2020)]
+    assert wins() == {(2021, "A"): (1, 1), (2021, "B"): (1, 0), (2020, "A"): (2, 1), (2020, "B"): (2, 1)}
+
+
+def test_a_batch_writes_its_own_rows_only(spark, stream_dir):
+    path = os.path.join(stream_dir, "tables")
+    tables = SF.match_tables(spark, path)
+    SF.add_versions(version(spark, *[(i, 2020, 1, 60) for i in range(500)]), tables)
+    before = set(tables.rows("fixtures").inputFiles())
+    opened = tables.read("fixtures")
+    SF.add_versions(version(spark, (7, 2020, 2, 61)), tables)
+    new = set(tables.rows("fixtures").inputFiles()) - before
+    assert before < before | new and spark.read.parquet(*new).count() == 1
+    assert opened.where("hscore = 61").count() == 0 and tables.read("fixtures").where("hscore = 61").count() == 1
