@@ -165,8 +165,8 @@ def search_index(index: DataFrame, benchmark: DataFrame, terms: dict[bytes, int]
                 hits = np.add.reduceat(np.cumsum(covered)[:-1] > 0, begins[:-1], dtype=np.int64)
                 out = pd.DataFrame({"doc_id": pd.array(shard.doc_ids, dtype="Int64") if len(n_words) else [],
                                     "text_hash": shard.text_hashes, "n_words": n_words, "n_hit": hits,
-                                    "items": [sorted(x) for x in exact_items],
-                                    "near_items": [sorted(x - e) for x, e in zip(near_items, exact_items)]})
+                                    "items": [sorted(x - {None}) for x in exact_items],
+                                    "near_items": [sorted(x - e - {None}) for x, e in zip(near_items, exact_items)]})
                 yield from in_batches(out)
 
     return index.mapInPandas(run, HIT_SCHEMA)
@@ -177,7 +177,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 10) ->
 
     Every row of ``docs`` gives one row. Null and empty texts have no words and no matches, null ids
     are kept, and other columns are not read. A benchmark text of fewer than ``width`` words is one
-    window; one without words matches nothing.
+    window; one without words matches nothing. Passages of a text without an id count as hits, but
+    ``items`` doesn't list it.
     """
     terms = benchmark_terms(benchmark)
     return search_index(checkpointed(build_index(docs, terms)), benchmark, terms, width)

@@ -26,8 +26,9 @@ from matchform.llm.url_filter import host_of
 from matchform.sources.storage import checkpointed
 
 LETTERS = re.compile(r"[^\W\d_]+")
-HIDDEN = re.compile(r"(?is)<(script|style|nav|footer)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>")
-DECLARED = r'(?i)<html\b[^>]*?\blang\s*=\s*["\']?([a-z]+)'
+HIDDEN = re.compile(r"<(?:(script|style|nav|footer)\b|!--)", re.I)
+ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "nav", "footer")} | {"": re.compile("-->")}
+DECLARED = r'(?i)\blang\s*=\s*["\']?([a-z]+)'
 ORDER = 3
 TRAINING_ROWS = 8000           # labelled documents that the letter models read at most
 SMOOTHING = 5.0                # pages' worth of weight that the wider level has in a narrower one
@@ -81,8 +82,31 @@ def train_text_model(docs: DataFrame, rows: int = TRAINING_ROWS) -> TextModel:
 
 
 def visible_text(page: str | None) -> str:
-    """The text of a page without markup, scripts, styles, menus and footers."""
-    return html.unescape(HIDDEN.sub(" ", page or ""))
+    """The text of a page without markup, scripts, styles, menus and footers.
+
+    One scan forwards: what has no end once has none later on either, and is not looked for again.
+    """
+    page = page or ""
+    seen, at, endless = [], 0, set()
+    while (start := page.find("<", at)) >= 0:
+        end, hidden = None, HIDDEN.match(page, start)
+        if hidden and (name := (hidden[1] or "").lower()) not in endless:
+            end = ENDS[name].search(page, hidden.end())
+            endless |= set() if end else {name}
+        stop = end.end() if end else page.find(">", start) + 1
+        if not stop:
+            break
+        seen += [page[at:start], " "]
+        at = stop
+    return html.unescape("".join(seen) + page[at:])
+
+
+def declared_language(page: Column) -> Column:
+    """The language that the first ``<html>`` tag names, in lower case; empty if it names none."""
+    page = F.coalesce(page, F.lit(""))
+    at = F.instr(F.lower(page), "<html")
+    tag = F.when(at > 0, F.substring_index(F.substring(page, at, F.length(page)), ">", 1)).otherwise("")
+    return F.lower(F.regexp_extract(tag, DECLARED, 1))
 
 
 def _sums(pages: DataFrame, key: str, size: int) -> DataFrame:
@@ -108,24 +132,27 @@ def page_languages(pages: DataFrame, model: TextModel) -> DataFrame:
     seen = checkpointed(pages.select(
         "page_id", host.alias("host"), F.regexp_extract(host, r"[^.]*\.?[^.]*$", 0).alias("domain"),
         F.substring_index(host, ".", -1).alias("suffix"),
-        F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), DECLARED, 1)).alias("declared"), beliefs("html").alias("text")))
+        declared_language(F.col("html")).alias("declared"), beliefs("html").alias("text")))
     total = np.array([x or 0.0 for x in seen.agg(*[F.sum(F.col("text")[i]) for i in range(size)]).first()])
-    shares = (total + 1) / (total + 1).sum()
 
-    def array(values: np.ndarray) -> Column:
-        return F.array(*[F.lit(float(v)) for v in values])
+    def others(sums: str | Column) -> Column:
+        """Sums over all pages but the one that is judged, whose text counts as evidence of its own."""
+        return F.zip_with(sums, "text", lambda n, own: F.greatest(n - own, F.lit(0.0)))
+
+    all_pages = F.transform(others(F.array(*[F.lit(float(v)) for v in total])), lambda n: n + 1)
+    shares = F.transform(all_pages, lambda n: n / (float(total.sum()) - 1 + size))
 
     def smoothed(sums: str, wider: Column) -> Column:
-        weight = F.aggregate(sums, F.lit(SMOOTHING), lambda s, x: s + x)
-        return F.zip_with(sums, wider, lambda n, p: (n + SMOOTHING * p) / weight)
+        weight = F.aggregate(others(sums), F.lit(SMOOTHING), lambda s, x: s + x)
+        return F.zip_with(others(sums), wider, lambda n, p: (n + SMOOTHING * p) / weight)
 
     def likelihood(sums: str) -> Column:
-        return F.zip_with(sums, array(total + 1), lambda n, all_pages: n / all_pages + SURPRISE)
+        return F.zip_with(others(sums), all_pages, lambda n, every: n / every + SURPRISE)
 
     joined = seen
     for key in ("host", "domain", "suffix", "declared"):
         joined = joined.join(_sums(seen, key, size), key)
-    prior = smoothed("host_sums", smoothed("domain_sums", array(shares)))
+    prior = smoothed("host_sums", smoothed("domain_sums", shares))
     evidence = [F.transform("text", lambda p: p + 1e-9), likelihood("suffix_sums"), likelihood("declared_sums")]
     for part in evidence:
         prior = F.zip_with(prior, part, lambda a, b: a * b)

@@ -23,7 +23,10 @@ from matchform.llm.tables import read
 # Verdict and rule: a host (with its subdomains) and the beginning of a path.
 RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 
-TAG = re.compile(r"""<!--.*?-->|<(?:link|meta|base)\b(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""", re.S | re.I)
+START = re.compile(r"<!--|<(?:link|meta|base)\b", re.I)
+TAG = re.compile(r"""<(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
+# Parameters of an address that tell where a reader came from, not what the page shows.
+TRACKING = r"(?i)^(utm_\w+|gclid|fbclid|msclkid|mc_cid|mc_eid)(=|$)"
 REFRESH = re.compile(r"""url\s*=\s*(?:"([^"]*)|'([^']*)|([^"'\s]\S*))""", re.I)
 
 
@@ -44,10 +47,30 @@ class _Declared(HTMLParser):
             self.targets += ["".join(m.groups("")) for m in [REFRESH.search(found.get("content", ""))] if m]
 
 
+def link_tags(page: str) -> Iterator[str]:
+    """The link, meta and base tags of a page outside comments, in one scan forwards.
+
+    Quotes may hold a ``>``. Once a quote stays open to the end of the page, tags end at the next ``>``.
+    """
+    at, quotes, comments = 0, True, True
+    while found := START.search(page, at):
+        if found[0] == "<!--":
+            end = page.find("-->", found.end()) if comments else -1
+            comments = end >= 0
+            at = end + 3 if comments else found.end()
+            continue
+        tag = TAG.match(page, found.start()) if quotes else None
+        quotes = tag is not None
+        at = tag.end() if tag else page.find(">", found.end()) + 1
+        if not at:
+            return
+        yield page[found.start():at]
+
+
 def declared_links(url: str, html: str) -> list[str]:
     """The addresses that the markup of the page at ``url`` names as canonical or sends readers to."""
     page, out = _Declared(), []
-    page.feed("".join(TAG.findall(html)))
+    page.feed("".join(link_tags(html)))
     for target in filter(None, map(str.strip, page.targets)):
         try:
             out.append(target if "://" in target.split("?")[0] else urljoin(urljoin(url, page.base.strip()), target))
@@ -88,10 +111,13 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
 def canonical_address(url: Column) -> Column:
     """The address that a site's usual redirects lead to.
 
-    Scheme, a leading ``www.`` or ``m.``, query, fragment, a final slash and ``.html`` fall away.
+    Scheme, a leading ``www.`` or ``m.``, tracking parameters, fragment, a final slash and ``.html``
+    fall away. Other parameters stay, as they choose the page.
     """
     host = F.regexp_replace(host_of(url), r"^(www|m)\.", "")
-    return F.concat(host, F.regexp_replace(path_of(url), r"(/|\.html)$", ""))
+    query = F.split(F.regexp_extract(url, r"(?s)^[^?#]*\?([^#]*)", 1), "&")
+    query = F.array_join(F.filter(query, lambda p: (p != "") & ~p.rlike(TRACKING)), "&")
+    return F.concat(host, F.regexp_replace(path_of(url), r"(/|\.html)$", ""), F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
 
 
 def page_links(pages: DataFrame) -> DataFrame:
