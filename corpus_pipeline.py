@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that it keeps, with all their
 columns; the last one returns token ids. Between stages the rows are stored, so a lost executor
 repeats one stage's work at most.
+
+Repeated rows are near duplicates, of which one stays. So are all texts without words, null and empty
+ones alike. A null text has no passages, no secrets and no tokens, and stays null until it is encoded.
 """
 
 from __future__ import annotations
