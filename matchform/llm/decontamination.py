@@ -1,20 +1,24 @@
 """Benchmark passages in training documents, found through a positional inverted index.
 
-Each batch of documents becomes one shard of the index: for every benchmark
-term, the sorted positions at which the shard's documents use it. Building it
-reads each text once and shuffles nothing, and the stored index serves any
-number of searches. A search takes the benchmark's windows of consecutive
-words. In each shard it drops the windows that lack a term, then intersects the
-position lists of the others, each shifted by the term's offset, from the rarest
+The index holds every word of the documents. Each batch of documents is one
+shard: for each of its terms, the sorted positions at which the documents use
+it. Building it reads each text once and shuffles nothing, and any number of
+benchmarks can be searched in the stored index.
+
+A search cuts the benchmark into windows of consecutive words. Each window is
+joined with the shards that hold its rarest term. There the position lists of
+its terms, each shifted by the term's offset, are intersected, from the rarest
 term on.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +29,11 @@ from matchform.sources.storage import checkpointed
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 SHARD_WORDS = 1 << 20         # a shard closes at the document that passes this many words
 GAP = 16                      # empty positions between documents, wider than any loose match
-BLOCK_WINDOWS = 200_000       # windows that are searched, and broadcast, at a time
+BLOCK_WINDOWS = 100_000       # windows that meet a shard at a time, about
 
-INDEX_SCHEMA = ("doc_ids array<long>, text_hashes array<long>, n_words array<long>, "
-                "terms binary, counts binary, positions binary")
-HIT_SCHEMA = "doc_id long, text_hash long, n_words long, n_hit long, items array<string>, near_items array<string>"
+INDEX_SCHEMA = ("shard long, doc_ids array<long>, text_hashes array<long>, n_words array<long>, "
+                "terms array<string>, counts array<int>, positions binary")
+MATCH_SCHEMA = "shard long, doc int, ranges array<array<long>>, exact array<string>, near array<string>"
 
 
 def words(text: str | None) -> list[bytes]:
@@ -37,139 +41,147 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
-def _shard(rows: list[tuple], terms: list[np.ndarray]) -> dict:
-    """One index row. Positions count the words of the whole shard, with ``GAP`` empty ones after each document."""
-    term = np.concatenate(terms)
-    where = np.flatnonzero(term >= 0)
-    order = np.argsort(term[where], kind="stable")
-    present, counts = np.unique(term[where], return_counts=True)
-    ids, hashes, sizes = zip(*rows)
-    return {"doc_ids": list(ids), "text_hashes": list(hashes), "n_words": list(sizes),
-            "terms": present.astype("<i4").tobytes(), "counts": counts.astype("<i4").tobytes(),
-            "positions": where[order].astype("<i8" if len(term) >= 1 << 31 else "<i4").tobytes()}
+class _Shard:
+    """Documents on their way into one row of the index.
 
+    Positions count the words of the whole shard, with ``GAP`` empty ones after each document.
+    """
 
-def build_index(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
-    """Positions of ``terms`` (word to number) in ``docs`` (columns ``doc_id, text``), by shard."""
-    shared = docs.sparkSession.sparkContext.broadcast(terms)
-
+    def __init__(self):
+        self.rows, self.found, self.size = [], [], 0
+        self.numbers: defaultdict[bytes, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+
+    def add(self, doc_id: int | None, text_hash: int, text: str | None) -> None:
+        own = [self.numbers[w] for w in words(text)]
+        self.rows.append((doc_id, text_hash, len(own)))
+        self.found.append(np.array(own + [-1] * GAP, dtype=np.int32))
+        self.size += len(own)
+
+    def row(self, number: int) -> pd.DataFrame:
+        term = np.concatenate(self.found)
+        where = np.flatnonzero(term >= 0)
+        order = np.argsort(term[where], kind="stable")
+        ids, hashes, sizes = zip(*self.rows)
+        return pd.DataFrame([{
+            "shard": number, "doc_ids": list(ids), "text_hashes": list(hashes), "n_words": list(sizes),
+            "terms": [t.decode() for t in self.numbers], "counts": np.bincount(term[where], minlength=len(self.numbers)).astype(np.int32),
+            "positions": where[order].astype("<i8" if len(term) >= 1 << 31 else "<i4").tobytes()}])
+
+
+def build_index(docs: DataFrame) -> DataFrame:
+    """Positions of all words of ``docs`` (columns ``doc_id, text``), by shard. Store it before searching."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        number = shared.value.get
-        rows, found, size = [], [], 0
+        number, shard = TaskContext.get().partitionId() << 32, _Shard()
         for batch in batches:
             for doc_id, text, text_hash in zip(batch["doc_id"], batch["text"], batch["text_hash"]):
-                own = [number(w, -1) for w in words(text)]
-                rows.append((None if pd.isna(doc_id) else int(doc_id), text_hash, len(own)))
-                found.append(np.array(own + [-1] * GAP, dtype=np.int32))
-                size += len(own)
-                if size >= SHARD_WORDS:
-                    yield pd.DataFrame([_shard(rows, found)])
-                    rows, found, size = [], [], 0
-        if rows:
-            yield pd.DataFrame([_shard(rows, found)])
+                shard.add(None if pd.isna(doc_id) else int(doc_id), text_hash, text)
+                if shard.size >= SHARD_WORDS:
+                    yield shard.row(number)
+                    number, shard = number + 1, _Shard()
+        if shard.rows:
+            yield shard.row(number)
 
     keyed = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
     return keyed.mapInPandas(run, INDEX_SCHEMA)
 
 
-class Windows:
-    """A block of benchmark windows: the terms of each (-1 where it has fewer) and its item."""
-
-    def __init__(self, terms: list[list[int]], items: list[str], width: int):
-        self.terms = np.full((len(terms), width), -1, dtype=np.int32)
-        for i, t in enumerate(terms):
-            self.terms[i, :len(t)] = t
-        self.items = items
-
-    def search(self, lists: dict[int, np.ndarray], lengths: np.ndarray, spread: int) -> Iterator[tuple[str, int, np.ndarray, np.ndarray]]:
-        """Item, width, starts of exact matches and rarest-term positions of loose ones, for each window.
-
-        In a loose match all terms stand, in any order, within ``spread`` words of the rarest one.
-        """
-        sizes = np.where(self.terms >= 0, lengths[self.terms], np.iinfo(np.int32).max)
-        for w in np.flatnonzero(sizes.min(axis=1) > 0):
-            width = int((self.terms[w] >= 0).sum())
-            by_size = np.argsort(sizes[w], kind="stable")[:width]
-            rarest = lists[self.terms[w, by_size[0]]]
-            exact, loose = rarest - by_size[0], rarest
-            for offset in by_size[1:]:
-                positions = lists[self.terms[w, offset]]
-                at = np.searchsorted(positions, exact + offset)
-                exact = exact[positions[np.minimum(at, len(positions) - 1)] == exact + offset]
-                at = np.searchsorted(positions, loose - spread)
-                loose = loose[(at < len(positions)) & (positions[np.minimum(at, len(positions) - 1)] <= loose + spread)]
-                if not len(loose):
-                    break
-            if len(loose):
-                yield self.items[w], width, exact, loose
-
-
-def benchmark_terms(benchmark: DataFrame) -> dict[bytes, int]:
-    """Numbers for the distinct words of all benchmark texts."""
-    terms: dict[bytes, int] = {}
-    for (text,) in benchmark.select("text").toLocalIterator():
-        for w in words(text):
-            terms.setdefault(w, len(terms))
-    return terms
-
-
-def _blocks(benchmark: DataFrame, terms: dict[bytes, int], width: int) -> Iterator[Windows]:
-    held, items = [], []
-    for item, text in benchmark.select(F.col("item_id").cast("string"), "text").toLocalIterator():
-        own = [terms[w] for w in words(text)]
-        for i in range(max(1, len(own) - width + 1) if own else 0):
-            held.append(own[i:i + width])
-            items.append(item)
-        if len(held) >= BLOCK_WINDOWS:
-            yield Windows(held, items, width)
-            held, items = [], []
-    if held:
-        yield Windows(held, items, width)
-
-
-def search_index(index: DataFrame, benchmark: DataFrame, terms: dict[bytes, int], width: int = 10,
-                 spread: int = 15) -> DataFrame:
-    """Matches of ``benchmark`` (``item_id, text``) for every document of the index.
+def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
+    """``item_id, window``: every run of ``width`` words of each text, or all its words if there are fewer."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for item, text in zip(batch["item_id"], batch["text"]):
+                own = words(text)
+                found = {b" ".join(own[i:i + width]).decode() for i in range(max(1, len(own) - width + 1) if own else 0)}
+                yield from in_batches(pd.DataFrame({"item_id": item, "window": [*found]}, dtype=object))
+
+    return benchmark.select(F.col("item_id").cast("string"), "text").mapInPandas(run, "item_id string, window string")
+
+
+def _intersect(lists: list[np.ndarray], rarest: int, spread: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of exact matches, and positions of the rarest term in loose ones.
+
+    In a loose match all terms stand, in any order, within ``spread`` words of the rarest one.
+    """
+    exact, loose = lists[rarest] - rarest, lists[rarest]
+    for offset in sorted(range(len(lists)), key=lambda i: len(lists[i])):
+        positions = lists[offset]
+        at = np.searchsorted(positions, exact + offset)
+        exact = exact[positions[np.minimum(at, len(positions) - 1)] == exact + offset]
+        at = np.searchsorted(positions, loose - spread)
+        loose = loose[(at < len(positions)) & (positions[np.minimum(at, len(positions) - 1)] <= loose + spread)]
+        if not len(exact) and not len(loose):
+            break
+    return exact, loose
+
+
+def _search(batches: Iterator[pd.DataFrame], spread: int) -> Iterator[pd.DataFrame]:
+    """Matches in every document that has any, for rows of a shard and the windows to look for there."""
+    for batch in batches:
+        for shard in batch.itertuples():
+            begins = np.r_[0, np.cumsum(np.asarray(shard.n_words, dtype=np.int64) + GAP)]
+            positions = np.frombuffer(shard.positions, "<i8" if begins[-1] >= 1 << 31 else "<i4").astype(np.int64)
+            lists = dict(zip(shard.terms, np.split(positions, np.cumsum(shard.counts)[:-1])))
+            covered = np.zeros(begins[-1] + 1, dtype=np.int64)
+            found = defaultdict(lambda: ([], [], []))
+            document = lambda at: np.searchsorted(begins, at, "right") - 1
+            for window, rarest in zip(shard.window, shard.at):
+                own = [lists.get(t) for t in window.split(" ")]
+                if any(positions is None for positions in own):
+                    continue
+                exact, loose = _intersect(own, rarest, spread)
+                np.add.at(covered, exact, 1)
+                np.add.at(covered, exact + len(own), -1)
+                for d in np.unique(document(exact)):
+                    found[d][1].append(window)
+                for d in np.unique(document(loose)):
+                    found[d][2].append(window)
+            edges = np.flatnonzero(np.diff(np.cumsum(covered) > 0, prepend=False)).reshape(-1, 2)
+            for d, edge in zip(document(edges[:, 0]), edges.tolist()):
+                found[d][0].append(edge)
+            yield from in_batches(pd.DataFrame(
+                [(shard.shard, d, *lists) for d, lists in found.items()], columns=["shard", "doc", "ranges", "exact", "near"]))
+
+
+def search_index(index: DataFrame, benchmark: DataFrame, width: int = 10, spread: int = 15) -> DataFrame:
+    """Matches of ``benchmark`` (``item_id, text``) for every document of a stored index.
 
     Columns: ``doc_id, text_hash, n_words, n_hit`` (words inside exact matches), ``items`` with exact
     matches and ``near_items``, whose terms stand close together in any order.
     """
     if spread >= GAP:
         raise ValueError(f"spread must be below {GAP}")
-    context = index.sparkSession.sparkContext
-    blocks = [context.broadcast(b) for b in _blocks(benchmark, terms, width)]
-    n_terms = len(terms)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for shard in batch.itertuples():
-                present = np.frombuffer(shard.terms, "<i4")
-                counts = np.frombuffer(shard.counts, "<i4")
-                n_words = np.array(shard.n_words, dtype=np.int64)
-                begins = np.r_[0, np.cumsum(n_words + GAP)]
-                positions = np.frombuffer(shard.positions, "<i8" if begins[-1] >= 1 << 31 else "<i4").astype(np.int64)
-                lists = dict(zip(present.tolist(), np.split(positions, np.cumsum(counts)[:-1]))) if len(present) else {}
-                lengths = np.zeros(n_terms + 1, dtype=np.int32)
-                lengths[present] = counts
-                covered = np.zeros(begins[-1] + 1, dtype=np.int32)
-                exact_items = [set() for _ in n_words]
-                near_items = [set() for _ in n_words]
-                for block in blocks:
-                    for item, size, exact, loose in block.value.search(lists, lengths, spread):
-                        np.add.at(covered, exact, 1)
-                        np.add.at(covered, exact + size, -1)
-                        for d in np.unique(np.searchsorted(begins, exact, "right") - 1):
-                            exact_items[d].add(item)
-                        for d in np.unique(np.searchsorted(begins, loose, "right") - 1):
-                            near_items[d].add(item)
-                hits = np.add.reduceat(np.cumsum(covered)[:-1] > 0, begins[:-1], dtype=np.int64)
-                out = pd.DataFrame({"doc_id": pd.array(shard.doc_ids, dtype="Int64") if len(n_words) else [],
-                                    "text_hash": shard.text_hashes, "n_words": n_words, "n_hit": hits,
-                                    "items": [sorted(x - {None}) for x in exact_items],
-                                    "near_items": [sorted(x - e - {None}) for x, e in zip(near_items, exact_items)]})
-                yield from in_batches(out)
-
-    return index.mapInPandas(run, HIT_SCHEMA)
+    windows = checkpointed(benchmark_windows(benchmark, width))
+    terms = windows.select("window").distinct().select("window", F.posexplode(F.split("window", " ")).alias("at", "term"))
+    shards = index.select("shard", F.explode(F.arrays_zip("terms", "counts")).alias("t")).select(
+        "shard", F.col("t.terms").alias("term"), F.col("t.counts").alias("n"))
+    shards = checkpointed(shards.join(terms.select("term").distinct(), "term"))
+    uses = shards.groupBy("term").agg(F.sum("n").alias("n"))
+    rarest = terms.join(uses, "term", "left").groupBy("window").agg(
+        F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "term")).alias("r")).where("r.n > 0").select("window", "r.at", "r.term")
+    block = F.pmod(F.xxhash64("window"), F.lit(1 + windows.count() // BLOCK_WINDOWS))
+    wanted = shards.join(rarest, "term").groupBy("shard", block.alias("block")).agg(
+        F.collect_list(F.struct("window", "at")).alias("w")).select("shard", "w.window", "w.at")
+    matches = checkpointed(index.drop("doc_ids", "text_hashes").join(wanted, "shard").mapInPandas(
+        lambda batches: _search(batches, spread), MATCH_SCHEMA))
+
+    # Ranges of different blocks may overlap: each adds the words after the end of those before it.
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))
+    add = lambda had, r: F.struct((had["n"] + F.greatest(F.lit(0), r[1] - F.greatest(r[0], had["end"]))).alias("n"),
+                                  F.greatest(had["end"], r[1]).alias("end"))
+    hits = matches.groupBy("shard", "doc").agg(
+        F.aggregate(F.array_sort(F.flatten(F.collect_list("ranges"))), start, add, lambda had: had["n"]).alias("n_hit"))
+    seen = matches.select("shard", "doc", F.explode("exact").alias("window"), F.lit(True).alias("exact")).union(
+        matches.select("shard", "doc", F.explode("near"), F.lit(False)))
+    items = seen.join(windows, "window").groupBy("shard", "doc", "item_id").agg(F.max("exact").alias("exact")).groupBy("shard", "doc").agg(
+        F.sort_array(F.collect_list(F.when(F.col("exact"), F.col("item_id")))).alias("items"),
+        F.sort_array(F.collect_list(F.when(~F.col("exact"), F.col("item_id")))).alias("near_items"))
+    docs = index.select("shard", F.posexplode(F.arrays_zip("doc_ids", "text_hashes", "n_words")).alias("doc", "d"))
+    none = F.array().cast("array<string>")
+    return docs.join(hits.join(items, ["shard", "doc"]), ["shard", "doc"], "left").select(
+        F.col("d.doc_ids").alias("doc_id"), F.col("d.text_hashes").alias("text_hash"), "d.n_words",
+        F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", none).alias("items"),
+        F.coalesce("near_items", none).alias("near_items"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
@@ -180,8 +192,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 10) ->
     window; one without words matches nothing. Passages of a text without an id count as hits, but
     ``items`` doesn't list it.
     """
-    terms = benchmark_terms(benchmark)
-    return search_index(checkpointed(build_index(docs, terms)), benchmark, terms, width)
+    return search_index(checkpointed(build_index(docs)), benchmark, width)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
