@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 # Words common in passwords, most common first; their position is the number of guesses.
 COMMON_WORDS = """password admin love welcome dragon monkey letmein master sunshine princess football shadow
@@ -27,13 +27,8 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[1
                   r"|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)\d\d")
 
 
-def ranks(words: Iterable[str] = ()) -> dict[str, int]:
-    """The rank of every common password word and, after those, of ``words``, most frequent first."""
-    return {w: i + 1 for i, w in enumerate(dict.fromkeys([*COMMON_WORDS, *words]))}
-
-
-RANKS = ranks()
-LONGEST = 24                   # letters of a word
+RANKS = {w: i + 1 for i, w in enumerate(dict.fromkeys(COMMON_WORDS))}
+SHORTEST, LONGEST = 3, 24      # letters of a word
 STEPS = {(a, b) for row in KEYBOARD_ROWS for a, b in [*zip(row, row[1:]), *zip(row[1:], row)]}
 LETTER = 1.0                   # a letter by brute force: ten guesses
 DATES = math.log10(365 * 120)
@@ -46,16 +41,37 @@ def _run(text: str, i: int, follows) -> int:
     return end
 
 
-def guess_cost(value: str, ranks: Mapping[str, int] = RANKS) -> float:
-    """Base-10 logarithm of the guesses for ``value``, trying the words of ``ranks``; 0 for an empty one."""
+class AnyWord(dict):
+    """Ranks under which every run of letters is a word, tried right after the common ones."""
+
+    def __contains__(self, word: str) -> bool:
+        return word.isalpha()
+
+    def get(self, word: str, default: int | None = None) -> int | None:
+        return RANKS.get(word) or (len(RANKS) + 1 if word.isalpha() else default)
+
+
+def _spellings(value: str) -> tuple[str, str]:
+    """``value`` in lower case, and with lookalikes such as 0 and $ read as letters as well."""
     lower = value.lower()
     if len(lower) != len(value):               # letters that grow in lower case
         lower = value
-    plain = lower.translate(LOOKALIKES)
+    return lower, lower.translate(LOOKALIKES)
+
+
+def possible_words(value: str) -> set[str]:
+    """Every run of letters inside ``value`` that ``guess_cost`` looks up."""
+    return {run for text in _spellings(value) for i in range(len(text))
+            for end in range(i + SHORTEST, min(len(text), i + LONGEST) + 1) if (run := text[i:end]).isalpha()}
+
+
+def guess_cost(value: str, ranks: Mapping[str, int] = RANKS) -> float:
+    """Base-10 logarithm of the guesses for ``value``, trying the words of ``ranks``; 0 for an empty one."""
+    lower, plain = _spellings(value)
     cost = [0.0] + [math.inf] * len(value)
     for i in range(len(value)):
         parts = [(i + 1, LETTER)]
-        for end in range(i + 3, min(len(value), i + LONGEST) + 1):
+        for end in range(i + SHORTEST, min(len(value), i + LONGEST) + 1):
             rank = ranks.get(lower[i:end]) or ranks.get(plain[i:end])
             if rank:
                 variants = (lower[i:end] not in ranks) + (value[i:end] != lower[i:end])
