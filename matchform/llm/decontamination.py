@@ -41,6 +41,15 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(WORD_BYTES).split()
 
 
+def _packed(positions: np.ndarray) -> bytes:
+    """Steps from one position to the next, all their lowest bytes first: the others are mostly equal and compress well."""
+    return np.diff(positions, prepend=0).astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<i8").ravel().cumsum()
+
+
 class _Shard:
     """Documents on their way into one row of the index.
 
@@ -66,7 +75,7 @@ class _Shard:
         return pd.DataFrame([{
             "shard": number, "doc_ids": list(ids), "text_hashes": list(hashes), "n_words": list(sizes),
             "terms": [t.decode() for t in self.numbers], "counts": np.bincount(term[where], minlength=len(self.numbers)).astype(np.int32),
-            "positions": where[order].astype("<i8" if len(term) >= 1 << 31 else "<i4").tobytes()}])
+            "positions": _packed(where[order])}])
 
 
 def build_index(docs: DataFrame) -> DataFrame:
@@ -104,10 +113,11 @@ def _intersect(lists: list[np.ndarray], rarest: int, spread: int) -> tuple[np.nd
     In a loose match all terms stand, in any order, within ``spread`` words of the rarest one.
     """
     exact, loose = lists[rarest] - rarest, lists[rarest]
-    for offset in sorted(range(len(lists)), key=lambda i: len(lists[i])):
+    for offset in sorted({*range(len(lists))} - {rarest}, key=lambda i: len(lists[i])):
         positions = lists[offset]
-        at = np.searchsorted(positions, exact + offset)
-        exact = exact[positions[np.minimum(at, len(positions) - 1)] == exact + offset]
+        if len(exact):
+            at = np.searchsorted(positions, exact + offset)
+            exact = exact[positions[np.minimum(at, len(positions) - 1)] == exact + offset]
         at = np.searchsorted(positions, loose - spread)
         loose = loose[(at < len(positions)) & (positions[np.minimum(at, len(positions) - 1)] <= loose + spread)]
         if not len(exact) and not len(loose):
@@ -120,8 +130,9 @@ def _search(batches: Iterator[pd.DataFrame], spread: int) -> Iterator[pd.DataFra
     for batch in batches:
         for shard in batch.itertuples():
             begins = np.r_[0, np.cumsum(np.asarray(shard.n_words, dtype=np.int64) + GAP)]
-            positions = np.frombuffer(shard.positions, "<i8" if begins[-1] >= 1 << 31 else "<i4").astype(np.int64)
-            lists = dict(zip(shard.terms, np.split(positions, np.cumsum(shard.counts)[:-1])))
+            positions = _unpacked(shard.positions)
+            wanted = {t for window in shard.window for t in window.split(" ")}
+            lists = {t: positions[end - n:end] for t, n, end in zip(shard.terms, shard.counts, np.cumsum(shard.counts)) if t in wanted}
             covered = np.zeros(begins[-1] + 1, dtype=np.int64)
             found = defaultdict(lambda: ([], [], []))
             document = lambda at: np.searchsorted(begins, at, "right") - 1
