@@ -28,6 +28,8 @@ from matchform.sources.storage import checkpointed
 # Lower-cases A-Z and turns every byte outside words into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 SHARD_WORDS = 1 << 20         # a shard closes at the document that passes this many words
+# A shard takes about 10 MB. Parquet would hold a hundred of them in memory before it looks at their size.
+STORED = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1, "parquet.block.size": 16 << 20}
 GAP = 16                      # empty positions between documents, wider than any loose match
 BLOCK_WINDOWS = 100_000       # windows that meet a shard at a time, about
 
@@ -203,7 +205,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, width: int = 10) ->
     window; one without words matches nothing. Passages of a text without an id count as hits, but
     ``items`` doesn't list it.
     """
-    return search_index(checkpointed(build_index(docs)), benchmark, width)
+    return search_index(checkpointed(build_index(docs), STORED), benchmark, width)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
