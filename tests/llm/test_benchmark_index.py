@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from matchform.llm import decontamination
 from matchform.sources.storage import checkpointed
@@ -37,3 +38,14 @@ def test_one_index_serves_several_benchmarks(spark, monkeypatch):
         expected = [(i, len((t or "").split()), *_plain(t, benchmark, 5)) for i, t in docs]
         order = lambda r: (r[0] or -1, *r[1:])
         assert sorted(((r["doc_id"], r["n_words"], r["n_hit"], r["items"]) for r in found), key=order) == sorted(expected, key=order)
+
+
+def test_shards_are_stored_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_WORDS", 20_000)
+    rng = np.random.default_rng(3)
+    docs = [(i, " ".join(map(str, rng.integers(0, 5_000, 20_000)))) for i in range(12)]
+    index = decontamination.build_index(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1))
+    stored = checkpointed(index, decontamination.STORED | {"parquet.block.size": 1 << 16})
+    files = [pq.ParquetFile(f.removeprefix("file://")) for f in stored.inputFiles()]
+    assert stored.count() == 12
+    assert max(f.metadata.row_group(i).num_rows for f in files for i in range(f.metadata.num_row_groups)) <= 3
