@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchform.functions import columns as C
@@ -27,15 +27,13 @@ def row_checks() -> dict[str, Column]:
 def failing_player_rows(raw: DataFrame) -> DataFrame:
     """Each distinct failing row once, all fields unchanged, with its ``reasons``.
 
-    Rows of one player and match that differ in any field are in conflict. They are found from ids
-    and digests alone; only failing rows are compared as a whole.
+    Rows of one player and match that differ in any field are in conflict. All rows cross the network
+    once, match by match; after that only failing rows do.
     """
-    rows = raw.withColumn("_digest", content_digest(raw, raw.columns))
-    match, player = F.col("providerId").alias("_match"), F.col("player.playerId").alias("_player")
-    conflicts = rows.groupBy(match, player).agg(F.min("_digest").alias("a"), F.max("_digest").alias("b")).where(
-        "_player is not null and a <> b").select("_match", "_player", F.lit(True).alias("_conflict"))
-    checked = rows.join(conflicts, (F.col("providerId") == F.col("_match")) & (F.col("player.playerId") == F.col("_player")), "left")
-    checks = row_checks() | {"conflicting_rows": F.col("_conflict")}
+    rows = raw.withColumn("_digest", content_digest(raw, raw.columns)).repartition("providerId")
+    same = Window.partitionBy("providerId", "player.playerId")
+    checked = rows.withColumn("_conflict", F.min("_digest").over(same) != F.max("_digest").over(same))
+    checks = row_checks() | {"conflicting_rows": F.col("player.playerId").isNotNull() & F.col("_conflict")}
     reasons = F.array_compact(F.array(*[F.when(failed, F.lit(name)) for name, failed in checks.items()]))
     return checked.select(*raw.columns, reasons.alias("reasons"), "_digest").where(F.size("reasons") > 0).dropDuplicates(
         ["_digest"]).drop("_digest")
