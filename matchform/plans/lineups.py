@@ -39,7 +39,7 @@ def lineup_form(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """
     rows = P.player_identity_rows(raw, {
         "comp_id": "comp_id", "year": "year", "round": "round.roundNumber", "team": "team.name", "side": "teamStatus",
-        **{m.leaf: m.path for m in METRICS}}).where("side is not null")
+        **{m.leaf: m.path for m in METRICS}}, together=("comp_id", "player_id")).where("side is not null")
     rows = P.AliasLookup.of(aliases).canonical(rows, "team").select(
         *P.TEAM_KEYS, "player_id", (F.col("year").cast("long") * ROUNDS + F.coalesce("round", F.lit(-1))).alias("turn"),
         *[C.nan_to_null(F.col(m.leaf).cast("double")).alias(m.leaf) for m in METRICS])
