@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchform.operators.dedup import row_fingerprint
+from matchform.operators.dedup import one_per_digest, row_fingerprint
 from matchform.operators.selection import matching
 from matchform.sources.readers import feed_path
 from matchform.sources.storage import write_table
@@ -74,9 +74,9 @@ def one_of(column: str, values: list) -> Column:
     return found | F.col(column).isNull() if None in values else found
 
 
-def land_distinct(rows: DataFrame, target: str, partition_col: str = "year") -> None:
+def land_distinct(rows: DataFrame, target: str, partition_col: str = "year", match: str = "provider_id") -> None:
     """Appends the rows of ``rows`` that are not stored yet, with their digest as ``_digest``."""
-    fresh = rows.withColumn("_digest", row_fingerprint(rows)).dropDuplicates(["_digest"])
+    fresh = one_per_digest(rows.withColumn("_digest", row_fingerprint(rows)), partition_col, match)
     current = stored(rows.sparkSession, target, fresh.schema)
     if current is not None:
         have = current.where(one_of(partition_col, distinct_values(rows, partition_col)))
