@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,6 +36,14 @@ def test_distinct_rows_of_a_group_share_a_task(spark):
     assert _tasks(found, "team") == 1
 
 
+def test_wide_rows_are_not_compared_value_by_value(spark):
+    rows = spark.createDataFrame([(1, None, 5), (1, 5, None), (1, 5, None), (1, 5, 5)], "team int, value int, other int")
+    found = distinct_rows(rows, ["team", "value"], together=["team"])
+    assert sorted(map(str, (r["value"] for r in found.collect()))) == ["5", "5", "None"]
+    keys = re.findall(r"Aggregate\(keys=\[(.*?)\]", found._jdf.queryExecution().executedPlan().toString())
+    assert keys and not any("value" in k for k in keys)
+
+
 def test_one_row_per_digest_is_dealt_by_season_and_match(spark):
     rows = spark.range(4000).selectExpr("id % 5 as year", "id % 100 as game", "id % 1000 as _digest", "array(id % 1000) as x").repartition(7)
     found = one_per_digest(rows, "year", "game").withColumn("task", F.spark_partition_id())
