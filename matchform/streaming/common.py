@@ -22,10 +22,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from matchform.functions.metrics import METRIC_LEAVES
 from matchform.operators.dedup import one_per_digest, row_fingerprint
 from matchform.operators.selection import matching
 from matchform.sources.readers import feed_path
-from matchform.sources.storage import write_table
+from matchform.sources.storage import temporary_table, write_table
 
 
 def read_feed_stream(spark: SparkSession, data_dir: str, feed: str, schema: T.StructType,
@@ -75,8 +76,13 @@ def one_of(column: str, values: list) -> Column:
 
 
 def land_distinct(rows: DataFrame, target: str, partition_col: str = "year", match: str = "provider_id") -> None:
-    """Appends the rows of ``rows`` that are not stored yet, with their digest as ``_digest``."""
-    fresh = one_per_digest(rows.withColumn("_digest", row_fingerprint(rows)), partition_col, match)
+    """Appends the flattened player rows that are not stored yet, with their digest as ``_digest``.
+
+    The metrics cross the network as an array: a map would repeat all their names in every row.
+    """
+    values = rows.withColumn("_digest", row_fingerprint(rows)).withColumn("metrics", F.map_values("metrics"))
+    fresh = one_per_digest(values, partition_col, match).withColumn(
+        "metrics", F.map_from_arrays(F.lit(list(METRIC_LEAVES)), "metrics"))
     current = stored(rows.sparkSession, target, fresh.schema)
     if current is not None:
         have = current.where(one_of(partition_col, distinct_values(rows, partition_col)))
@@ -90,6 +96,7 @@ def recompute_seasons(source: DataFrame, arrived: DataFrame, build: Callable[[Da
 
     ``target`` is partitioned by year and competition; other seasons' files stay as they are.
     """
-    source = source.where(one_of("year", distinct_values(arrived, "year")))
-    built = build(matching(source, arrived, ["year", "comp_id"]))
-    write_table(built, target, ("year", "comp_id"), replace_partitions=True)
+    with temporary_table(arrived.select("year", "comp_id").distinct()) as touched:     # one pass over the batch
+        source = source.where(one_of("year", distinct_values(touched, "year")))
+        built = build(matching(source, touched, ["year", "comp_id"]))
+        write_table(built, target, ("year", "comp_id"), replace_partitions=True)

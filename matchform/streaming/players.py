@@ -42,9 +42,8 @@ def _refresh(spark: SparkSession, stream: DataFrame, landed: str, target: str, c
     flat_schema = _flat_schema(spark)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = flatten_player_stats(batch)
-        land_distinct(arrived, landed)
-        recompute_seasons(spark.read.schema(flat_schema).parquet(landed), arrived, build, target)
+        land_distinct(flatten_player_stats(batch), landed)
+        recompute_seasons(spark.read.schema(flat_schema).parquet(landed), batch, build, target)
 
     run_until_caught_up(stream, on_batch, checkpoint)
 

@@ -12,6 +12,7 @@ from matchform.operators.dedup import distinct_rows, one_per_digest
 from matchform.plans import player_checks
 from matchform.plans import players as P
 from matchform.sources.readers import Feeds
+from matchform.streaming.common import recompute_seasons
 from tests.league import write_league
 
 
@@ -61,3 +62,19 @@ def test_totals_do_not_depend_on_the_order_of_a_metrics_map(spark, league):
     turned = flat.withColumn("metrics", F.map_from_entries(F.reverse(F.map_entries("metrics"))))
     totals = lambda rows: sorted(map(str, P.team_totals_from_flat(rows, league.team_aliases()).collect()))
     assert totals(turned) == totals(flat)
+
+
+def test_seasons_of_a_batch_are_found_in_one_pass(spark, scratch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    source = spark.createDataFrame([(2020, 1, "a"), (2020, 2, "b"), (2021, 1, "c"), (None, 1, "d")], "year int, comp_id long, x string")
+    arrived = source.where("x in ('a', 'd')").select("year", "comp_id").mapInPandas(counted, "year int, comp_id long")
+    target = os.path.join(scratch, "touched_seasons")
+    recompute_seasons(source, arrived, lambda rows: rows, target)
+    assert sorted(r["x"] for r in spark.read.parquet(target).collect()) == ["a", "d"]
+    assert seen.value == 2
