@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from matchform.sources.storage import checkpointed
 
 # Lower-cases A-Z and turns every byte outside words into a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
-SHARD_WORDS = 1 << 20         # a shard closes at the document that passes this many words
+SHARD_WORDS = 1 << 20         # a shard closes at the document that passes this many positions
 # A shard takes about 10 MB. Parquet would hold a hundred of them in memory before it looks at their size.
 STORED = {"parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1, "parquet.block.size": 16 << 20}
 GAP = 16                      # empty positions between documents, wider than any loose match
@@ -60,14 +61,14 @@ class _Shard:
 
     def __init__(self):
         self.rows, self.found, self.size = [], [], 0
-        self.numbers: defaultdict[bytes, int] = defaultdict()
-        self.numbers.default_factory = self.numbers.__len__
+        # Its own length as the next number would tie the dictionary to itself, and keep finished shards in memory.
+        self.numbers: defaultdict[bytes, int] = defaultdict(count().__next__)
 
     def add(self, doc_id: int | None, text_hash: int, text: str | None) -> None:
         own = [self.numbers[w] for w in words(text)]
         self.rows.append((doc_id, text_hash, len(own)))
         self.found.append(np.array(own + [-1] * GAP, dtype=np.int32))
-        self.size += len(own)
+        self.size += len(own) + GAP
 
     def row(self, number: int) -> pd.DataFrame:
         term = np.concatenate(self.found)
@@ -127,33 +128,33 @@ def _intersect(lists: list[np.ndarray], rarest: int, spread: int) -> tuple[np.nd
     return exact, loose
 
 
-def _search(batches: Iterator[pd.DataFrame], spread: int) -> Iterator[pd.DataFrame]:
+def _search(shards: pd.DataFrame, spread: int) -> pd.DataFrame:
     """Matches in every document that has any, for rows of a shard and the windows to look for there."""
-    for batch in batches:
-        for shard in batch.itertuples():
-            begins = np.r_[0, np.cumsum(np.asarray(shard.n_words, dtype=np.int64) + GAP)]
-            positions = _unpacked(shard.positions)
-            wanted = {t for window in shard.window for t in window.split(" ")}
-            lists = {t: positions[end - n:end] for t, n, end in zip(shard.terms, shard.counts, np.cumsum(shard.counts)) if t in wanted}
-            covered = np.zeros(begins[-1] + 1, dtype=np.int64)
-            found = defaultdict(lambda: ([], [], []))
-            document = lambda at: np.searchsorted(begins, at, "right") - 1
-            for window, rarest in zip(shard.window, shard.at):
-                own = [lists.get(t) for t in window.split(" ")]
-                if any(positions is None for positions in own):
-                    continue
-                exact, loose = _intersect(own, rarest, spread)
-                np.add.at(covered, exact, 1)
-                np.add.at(covered, exact + len(own), -1)
-                for d in np.unique(document(exact)):
-                    found[d][1].append(window)
-                for d in np.unique(document(loose)):
-                    found[d][2].append(window)
-            edges = np.flatnonzero(np.diff(np.cumsum(covered) > 0, prepend=False)).reshape(-1, 2)
-            for d, edge in zip(document(edges[:, 0]), edges.tolist()):
-                found[d][0].append(edge)
-            yield from in_batches(pd.DataFrame(
-                [(shard.shard, d, *lists) for d, lists in found.items()], columns=["shard", "doc", "ranges", "exact", "near"]))
+    matches = []
+    for shard in shards.itertuples():
+        begins = np.r_[0, np.cumsum(np.asarray(shard.n_words, dtype=np.int64) + GAP)]
+        positions = _unpacked(shard.positions)
+        wanted = {t for window in shard.window for t in window.split(" ")}
+        lists = {t: positions[end - n:end] for t, n, end in zip(shard.terms, shard.counts, np.cumsum(shard.counts)) if t in wanted}
+        covered = np.zeros(begins[-1] + 1, dtype=np.int64)
+        found = defaultdict(lambda: ([], [], []))
+        document = lambda at: np.searchsorted(begins, at, "right") - 1
+        for window, rarest in zip(shard.window, shard.at):
+            own = [lists.get(t) for t in window.split(" ")]
+            if any(positions is None for positions in own):
+                continue
+            exact, loose = _intersect(own, rarest, spread)
+            np.add.at(covered, exact, 1)
+            np.add.at(covered, exact + len(own), -1)
+            for d in np.unique(document(exact)):
+                found[d][1].append(window)
+            for d in np.unique(document(loose)):
+                found[d][2].append(window)
+        edges = np.flatnonzero(np.diff(np.cumsum(covered) > 0, prepend=False)).reshape(-1, 2)
+        for d, edge in zip(document(edges[:, 0]), edges.tolist()):
+            found[d][0].append(edge)
+        matches += [(shard.shard, d, *lists) for d, lists in found.items()]
+    return pd.DataFrame(matches, columns=["shard", "doc", "ranges", "exact", "near"])
 
 
 def search_index(index: DataFrame, benchmark: DataFrame, width: int = 10, spread: int = 15) -> DataFrame:
@@ -174,9 +175,10 @@ def search_index(index: DataFrame, benchmark: DataFrame, width: int = 10, spread
         F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "at", "term")).alias("r")).where("r.n > 0").select("window", "r.at", "r.term")
     block = F.pmod(F.xxhash64("window"), F.lit(1 + windows.count() // BLOCK_WINDOWS))
     wanted = shards.join(rarest, "term").groupBy("shard", block.alias("block")).agg(
-        F.collect_list(F.struct("window", "at")).alias("w")).select("shard", "w.window", "w.at")
-    matches = checkpointed(index.drop("doc_ids", "text_hashes").join(wanted, "shard").mapInPandas(
-        lambda batches: _search(batches, spread), MATCH_SCHEMA))
+        F.collect_list(F.struct("window", "at")).alias("w")).select("shard", "block", "w.window", "w.at")
+    # As groups, shards reach Python one by one. A batch of rows would hold all shards of a task.
+    matches = checkpointed(index.drop("doc_ids", "text_hashes").join(wanted, "shard").groupBy("shard", "block").applyInPandas(
+        lambda shards: _search(shards, spread), MATCH_SCHEMA))
 
     # Ranges of different blocks may overlap: each adds the words after the end of those before it.
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("end"))

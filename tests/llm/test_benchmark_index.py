@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+from collections import defaultdict
+
 import numpy as np
 import pyarrow.parquet as pq
 
@@ -49,3 +52,32 @@ def test_shards_are_stored_a_few_at_a_time(spark, monkeypatch):
     files = [pq.ParquetFile(f.removeprefix("file://")) for f in stored.inputFiles()]
     assert stored.count() == 12
     assert max(f.metadata.row_group(i).num_rows for f in files for i in range(f.metadata.num_row_groups)) <= 3
+
+
+def test_a_finished_shard_leaves_memory_at_once():
+    gc.collect()
+    gc.disable()
+    try:
+        shard = decontamination._Shard()
+        shard.add(1, 2, "onlyhere twice onlyhere")
+        assert list(shard.row(0)["counts"][0]) == [2, 1]
+        del shard
+        assert not [d for d in gc.get_objects() if isinstance(d, defaultdict) and b"onlyhere" in d]
+    finally:
+        gc.enable()
+
+
+def test_shards_are_searched_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SHARD_WORDS", 10)
+    search = decontamination._search
+
+    def alone(shards, spread):
+        assert len(shards) == 1
+        return search(shards, spread)
+
+    monkeypatch.setattr(decontamination, "_search", alone)
+    docs = spark.createDataFrame([(i, "a b c d e f g h i j k") for i in range(20)], "doc_id long, text string").coalesce(1)
+    index = checkpointed(decontamination.build_index(docs))
+    assert index.count() == 20
+    found = decontamination.search_index(index, spark.createDataFrame([("x", "b c d")], "item_id string, text string"))
+    assert [r["n_hit"] for r in found.collect()] == [3] * 20
