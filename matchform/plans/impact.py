@@ -12,7 +12,7 @@ from matchform.sources.storage import checkpointed
 
 
 def fielded_players(raw: DataFrame, results: DataFrame) -> DataFrame:
-    """``comp_id, match, player_id, sign, margin`` for matches with a score and players on both sides.
+    """``comp_id, year, match, player_id, sign, margin`` for matches with a score and players on both sides.
 
     ``sign`` is 1 for a home player and -1 for an away player; a player listed on both sides has both.
     """
@@ -21,9 +21,9 @@ def fielded_players(raw: DataFrame, results: DataFrame) -> DataFrame:
     players = players.dropna().distinct()
     both_sides = players.groupBy("match").agg(F.max("sign").alias("h"), F.min("sign").alias("a")).where("h > a").select("match")
     margins = distinct_results(results).select(
-        "comp_id", F.col("providerId").alias("match"), (F.col("home_points") - F.col("away_points")).cast("double").alias("margin"))
+        "comp_id", "year", F.col("providerId").alias("match"), (F.col("home_points") - F.col("away_points")).cast("double").alias("margin"))
     return players.join(margins.where("margin is not null").join(both_sides, "match"), "match").select(
-        "comp_id", "match", "player_id", "sign", "margin")
+        "comp_id", "year", "match", "player_id", "sign", "margin")
 
 
 def player_impact_ratings(raw: DataFrame, results: DataFrame, penalty: float = 100.0) -> DataFrame:
@@ -33,7 +33,8 @@ def player_impact_ratings(raw: DataFrame, results: DataFrame, penalty: float = 1
     the away players. ``penalty`` pulls the ratings of players with few matches towards zero.
     """
     fielded = checkpointed(fielded_players(raw, results))
-    entries = fielded.select(F.col("comp_id").alias("group"), F.col("match").alias("row"),
+    # The matches of a season share most of their players.
+    entries = fielded.select(F.col("comp_id").alias("group"), F.col("year").alias("part"), F.col("match").alias("row"),
                              F.col("player_id").alias("column"), F.col("sign").alias("value"))
     targets = fielded.select(F.col("comp_id").alias("group"), F.col("match").alias("row"), F.col("margin").alias("y")).distinct()
     games = fielded.groupBy("comp_id", "player_id").agg(F.count_distinct("match").alias("matches"))
