@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from matchform.operators.dedup import distinct_rows, one_per_digest
+from matchform.operators.dedup import content_digest, distinct_rows, one_per_digest
 from matchform.plans import player_checks
 from matchform.plans import players as P
 from matchform.sources.readers import Feeds
@@ -45,6 +45,18 @@ def test_wide_rows_are_not_compared_value_by_value(spark):
     assert keys and not any("value" in k for k in keys)
 
 
+def test_a_digest_tells_where_values_are_missing(spark):
+    rows = spark.createDataFrame(
+        [(0, None, None), (None, 0, None), (0, 0, None), (None, None, None), (None, None, (0, None)), (None, None, (None, 0)),
+         (None, None, (None, None)), (0, None, (0, None))], "a int, b int, s struct<x int, y int>")
+    assert rows.select(content_digest(rows, rows.columns)).distinct().count() == 7      # a null struct equals one of nulls
+
+
+def test_a_digest_builds_no_null_flags_for_plain_columns(spark):
+    rows = spark.createDataFrame([(1, "x")], "a int, b string")
+    assert "isnull(" not in _plan(rows.select(content_digest(rows, rows.columns)))
+
+
 def test_one_row_per_digest_is_dealt_by_season_and_match(spark):
     rows = spark.range(4000).selectExpr("id % 5 as year", "id % 100 as game", "id % 1000 as _digest", "array(id % 1000) as x").repartition(7)
     found = one_per_digest(rows, "year", "game").withColumn("task", F.spark_partition_id())
